@@ -1,0 +1,281 @@
+"""LambdaMART on Spark: boosted regression trees with pairwise LambdaRank gradients.
+
+Each boosting round is a handful of distributed jobs over a table that stays
+hash-partitioned by group, so no round shuffles the rows:
+
+1. Rank every group by the current score (a window on the group key).
+2. Per (positive, negative) pair of a group: ``rho = 1 / (1 + exp(s_pos - s_neg))``
+   and ``|delta NDCG|`` of swapping the two. The positives of a group (usually
+   one) travel as a small array over the group window; each negative row
+   folds over it, and the positives' sums come from one grouped sum that
+   stays on the group partitioning. No pair table of the whole group is built.
+3. A Spark ML ``DecisionTreeRegressor`` fits ``gradient / hessian`` with
+   weight ``hessian``, so each leaf predicts the Newton step
+   ``sum(gradient) / sum(hessian)``.
+4. ``score += learning_rate * tree(x)`` for train and validation rows; the
+   validation HitRate@K decides early stopping.
+
+Lineage is cut with reliable checkpoints every few rounds. Feature gain per
+tree is the tree's share of split gain (``featureImportances``) times the
+loss reduction it achieved, ``sum(g * step) - G^2 / H``, from one aggregate.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from grouprank import presets as P
+from grouprank.operators import metrics
+from grouprank.session import cut_lineage
+
+
+@dataclass
+class RankerParams:
+    """Boosting settings. Defaults favour few, strong rounds over thousands of tiny ones."""
+
+    rounds: int = 40
+    learning_rate: float = 0.15
+    max_depth: int = 6
+    min_instances_per_node: int = 25
+    max_bins: int = 64
+    early_stopping_rounds: int = 50
+    sigma: float = 1.0
+    k: int = P.METRIC_K
+    min_group: int = P.METRIC_MIN_GROUP
+    checkpoint_every: int = 8
+    seed: int = 42
+
+
+@dataclass
+class FeatureAssembler:
+    """Numeric feature columns to one vector; NULL becomes a value below the column's train minimum.
+
+    Spark trees need finite inputs, so missing values get their own region
+    at the low end of each feature. The fill values come from one aggregate.
+    """
+
+    columns: list[str] = field(default_factory=list)
+    fills: dict[str, float] = field(default_factory=dict)
+    output: str = "features"
+
+    def fit(self, df: DataFrame, columns: Sequence[str]) -> "FeatureAssembler":
+        self.columns = list(columns)
+        if not self.columns:
+            return self
+        row = df.agg(*[F.min(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(self.columns)]).first()
+        self.fills = {}
+        for i, c in enumerate(self.columns):
+            lo = row[f"m{i}"]
+            self.fills[c] = float(lo) - 1.0 - abs(float(lo)) * 0.01 if lo is not None else -1.0
+        return self
+
+    def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        filled = [
+            F.coalesce(F.col(c).cast("double"), F.lit(self.fills[c])).alias(f"_f{i}") for i, c in enumerate(self.columns)
+        ]
+        wide = df.select(*keep, *filled)
+        names = [f"_f{i}" for i in range(len(self.columns))]
+        out = VectorAssembler(inputCols=names, outputCol=self.output, handleInvalid="keep").transform(wide)
+        return out.drop(*names)
+
+
+def _idcg(n_pos: Column) -> Column:
+    """Ideal DCG of ``n_pos`` relevant items: sum of 1 / log2(1 + k), k = 1..n_pos."""
+    ks = F.sequence(F.lit(1), F.greatest(n_pos, F.lit(1)))
+    total = F.aggregate(ks, F.lit(0.0), lambda acc, k: acc + 1.0 / F.log2(k + 1.0))
+    return F.when(n_pos > 0, total)
+
+
+def lambda_gradients(
+    state: DataFrame,
+    group: str = P.GROUP,
+    label: str = P.LABEL,
+    key: str = P.ID,
+    score: str = "score",
+    sigma: float = 1.0,
+) -> DataFrame:
+    """Rows with ``grad`` (ascent direction) and ``hess`` from LambdaRank pairs.
+
+    Binary relevance: pairs are (positive, negative) within a group; groups
+    without a positive or without a negative contribute nothing.
+    """
+    w = Window.partitionBy(group)
+    ranked = state.withColumn(
+        "_rank", F.row_number().over(w.orderBy(F.col(score).desc(), F.col(key).asc())).cast("double")
+    )
+    pos_struct = F.struct(F.col(score).alias("s"), F.col("_rank").alias("r"), F.col(key).alias("k"))
+    with_pos = ranked.withColumns(
+        {
+            "_pos": F.collect_list(F.when(F.col(label) == 1, pos_struct)).over(w),
+            "_n_neg": F.count(F.when(F.col(label) != 1, 1)).over(w),
+        }
+    )
+    with_pos = with_pos.withColumn("_idcg", _idcg(F.size("_pos")))
+    s, r = F.col(score), F.col("_rank")
+    disc = 1.0 / F.log2(r + 1.0)
+
+    def pair_terms(p: Column) -> Column:
+        rho = 1.0 / (1.0 + F.exp(sigma * (p["s"] - s)))
+        delta = F.abs(1.0 / F.log2(p["r"] + 1.0) - disc) / F.col("_idcg")
+        return F.struct((sigma * rho * delta).alias("g"), (sigma * sigma * rho * (1.0 - rho) * delta).alias("h"), p["k"].alias("k"))
+
+    is_neg = (F.col(label) != 1) & (F.size("_pos") > 0)
+    terms = F.when(is_neg, F.transform("_pos", pair_terms))
+    with_terms = with_pos.withColumn("_terms", terms)
+    neg_grad = F.aggregate(F.coalesce(F.col("_terms"), F.array()), F.lit(0.0), lambda a, t: a + t["g"])
+    neg_hess = F.aggregate(F.coalesce(F.col("_terms"), F.array()), F.lit(0.0), lambda a, t: a + t["h"])
+    rows = with_terms.withColumns({"_ng": -neg_grad, "_nh": neg_hess})
+
+    # Each positive collects its pair terms from the negatives of its group.
+    per_pos = (
+        rows.where(F.col("_terms").isNotNull())
+        .select(group, F.explode("_terms").alias("t"))
+        .groupBy(group, F.col("t.k").alias(key))
+        .agg(F.sum("t.g").alias("_pg"), F.sum("t.h").alias("_ph"))
+    )
+    joined = rows.join(per_pos, [group, key], "left")
+    grad = F.when(F.col(label) == 1, F.coalesce(F.col("_pg"), F.lit(0.0))).otherwise(F.col("_ng"))
+    hess = F.when(F.col(label) == 1, F.coalesce(F.col("_ph"), F.lit(0.0))).otherwise(F.col("_nh"))
+    return joined.withColumns({"grad": grad, "hess": hess}).drop(
+        "_rank", "_pos", "_n_neg", "_idcg", "_terms", "_ng", "_nh", "_pg", "_ph"
+    )
+
+
+@dataclass
+class RankerModel:
+    """The fitted ensemble: trees, shrinkage and the per-round history."""
+
+    trees: list[DecisionTreeRegressionModel]
+    learning_rate: float
+    feature_names: list[str]
+    gains: list[list[float]] = field(default_factory=list)
+    history: list[float] = field(default_factory=list)
+    best_round: int = 0
+
+    def score(self, df: DataFrame, features: str = "features", out: str = "score") -> DataFrame:
+        """Add ``out`` = sum of shrunk tree outputs (0.0 with no trees)."""
+        cur = df.withColumn(out, F.lit(0.0))
+        for i, tree in enumerate(self.trees):
+            tree = tree.copy().setFeaturesCol(features).setPredictionCol(f"_t{i}")
+            cur = tree.transform(cur)
+            cur = cur.withColumn(out, F.col(out) + self.learning_rate * F.col(f"_t{i}")).drop(f"_t{i}")
+            if (i + 1) % 25 == 0:
+                cur = cut_lineage(cur)
+        return cur
+
+    def feature_gain(self) -> dict[str, float]:
+        """Total loss reduction credited to each feature over the kept trees."""
+        totals = {n: 0.0 for n in self.feature_names}
+        for row in self.gains:
+            for n, g in zip(self.feature_names, row):
+                totals[n] += g
+        return totals
+
+
+class LambdaRanker:
+    """Estimator: ``fit(train, valid)`` returns a ``RankerModel``.
+
+    ``train`` and ``valid`` hold the group key, the 0/1 label, the order key
+    and the feature vector. Validation rows only steer early stopping.
+    """
+
+    def __init__(self, params: RankerParams | None = None, group: str = P.GROUP, label: str = P.LABEL, key: str = P.ID):
+        self.params = params or RankerParams()
+        self.group, self.label, self.key = group, label, key
+
+    def _tree(self) -> DecisionTreeRegressor:
+        p = self.params
+        return DecisionTreeRegressor(
+            featuresCol="features",
+            labelCol="_target",
+            weightCol="hess",
+            maxDepth=p.max_depth,
+            minInstancesPerNode=p.min_instances_per_node,
+            maxBins=p.max_bins,
+            seed=p.seed,
+            predictionCol="_step",
+        )
+
+    def _hit_rate(self, scored: DataFrame) -> float:
+        p = self.params
+        out = metrics.hit_rate_from_scores(
+            scored, p.k, "score", self.label, self.group, self.key, p.min_group
+        ).first()
+        return float(out["hit_rate"]) if out else 0.0
+
+    def fit(self, train: DataFrame, valid: DataFrame | None = None, feature_names: Sequence[str] = ()) -> RankerModel:
+        p = self.params
+        g, lab, key = self.group, self.label, self.key
+        cols = [key, g, lab, "features"]
+        state = cut_lineage(train.select(*cols).repartition(g).withColumn("score", F.lit(0.0)))
+        vstate = cut_lineage(valid.select(*cols).repartition(g).withColumn("score", F.lit(0.0))) if valid is not None else None
+        trees: list[DecisionTreeRegressionModel] = []
+        gains: list[list[float]] = []
+        history: list[float] = []
+        best, best_round, since_best = -1.0, 0, 0
+        for rnd in range(p.rounds):
+            grads = lambda_gradients(state, g, lab, key, "score", p.sigma).persist()
+            fit_rows = grads.where(F.col("hess") > 0).withColumn("_target", F.col("grad") / F.col("hess"))
+            if fit_rows.limit(1).count() == 0:
+                grads.unpersist()
+                break
+            tree = self._tree().fit(fit_rows)
+            stepped = tree.transform(grads)
+            total = stepped.agg(
+                F.sum(F.col("grad") * F.col("_step")).alias("gs"),
+                F.sum("grad").alias("G"),
+                F.sum("hess").alias("H"),
+            ).first()
+            reduction = (total["gs"] or 0.0) - ((total["G"] or 0.0) ** 2 / total["H"] if total["H"] else 0.0)
+            shares = tree.featureImportances.toArray().tolist()
+            gains.append([max(reduction, 0.0) * s for s in shares])
+            trees.append(tree)
+            new_state = stepped.select(*cols, (F.col("score") + p.learning_rate * F.col("_step")).alias("score"))
+            state = self._materialise(new_state, state, rnd)
+            grads.unpersist()
+            if vstate is not None:
+                vstep = tree.transform(vstate)
+                vnew = vstep.select(*cols, (F.col("score") + p.learning_rate * F.col("_step")).alias("score"))
+                vstate = self._materialise(vnew, vstate, rnd)
+                rate = self._hit_rate(vstate)
+                history.append(rate)
+                if rate > best:
+                    best, best_round, since_best = rate, rnd + 1, 0
+                else:
+                    since_best += 1
+                    if since_best >= p.early_stopping_rounds:
+                        break
+            else:
+                best_round = rnd + 1
+        keep = best_round if vstate is not None else len(trees)
+        return RankerModel(
+            trees=trees[:keep],
+            learning_rate=p.learning_rate,
+            feature_names=list(feature_names),
+            gains=gains[:keep],
+            history=history,
+            best_round=keep,
+        )
+
+    def _materialise(self, df: DataFrame, previous: DataFrame, rnd: int) -> DataFrame:
+        """Persist the new round's table (a reliable checkpoint every few rounds), then free the old one."""
+        if (rnd + 1) % self.params.checkpoint_every == 0:
+            out = cut_lineage(df)
+        else:
+            out = df.persist()
+            out.count()
+        previous.unpersist()
+        return out
+
+
+def assemble(df: DataFrame, assembler: FeatureAssembler, keep: Sequence[str]) -> DataFrame:
+    return assembler.transform(df, keep)
+
+
+__all__ = ["RankerParams", "FeatureAssembler", "LambdaRanker", "RankerModel", "lambda_gradients"]

@@ -1,0 +1,187 @@
+"""End-to-end ranking: raw offers to a ranked test table, with grouped cross-validation.
+
+``prepare`` turns the train and test offers into assembled feature matrices
+(all data-dependent choices learned on train) and cuts their lineage with
+reliable checkpoints partitioned by session. ``cross_validate`` trains one
+LambdaMART model per grouped fold (the folds run concurrently, each as its
+own chain of Spark jobs), scores held-out and test offers and reports the
+fold metrics and feature gains.
+"""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from grouprank import presets as P
+from grouprank.operators import encode, metrics, sampling, selection, temporal, windows
+from grouprank.operators.ranker import FeatureAssembler, LambdaRanker, RankerModel, RankerParams
+from grouprank.plans import common
+from grouprank.plans.preprocess import MatrixBuilder, OfferPreprocessor
+from grouprank.plans.reports import validate_required
+from grouprank.session import cut_lineage
+from grouprank.sources import holiday_dates, offers_by_session
+
+
+@dataclass
+class Prepared:
+    """Assembled matrices: ``Id, ranker_id, [selected,] features``."""
+
+    train: DataFrame
+    test: DataFrame
+    feature_names: list[str]
+    dropped: list[tuple[str, str]] = field(default_factory=list)
+
+
+def encode_text_features(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Frequency- or label-encode every text feature; returns both tables and the label-encoded names."""
+    text = [c for c, t in train.dtypes if t == "string" and c not in P.NON_FEATURES]
+    if not text:
+        return train, test, []
+    methods = {r["column"]: r["method"] for r in encode.encoding_methods(train, text).collect()}
+    labelled = []
+    for c in text:
+        if methods[c] == "frequency":
+            counts = encode.value_counts(train, c)
+            train = encode.frequency_encode(train, counts, c)
+            test = encode.frequency_encode(test, counts, c)
+        else:
+            dictionary = encode.category_union(train, test, c)
+            train = encode.label_encode(train, dictionary, c)
+            test = encode.label_encode(test, dictionary, c)
+            labelled.append(c)
+    return train, test, labelled
+
+
+def numeric_features(df: DataFrame) -> list[str]:
+    skip = set(P.NON_FEATURES)
+    return [c for c, t in df.dtypes if c not in skip and t not in ("string", "timestamp", "timestamp_ntz", "date")]
+
+
+def prepare(
+    spark: SparkSession,
+    data_dir: str,
+    sample_fraction: float | None = P.SAMPLE_FRACTION,
+    seed: int = P.SAMPLE_SEED,
+) -> Prepared:
+    """Train (sampled by whole sessions) and test offers to assembled, aligned matrices."""
+    raw_train = common.train_raw(spark, data_dir)
+    validate_required(raw_train)
+    if sample_fraction is not None:
+        raw_train = sampling.sample_groups(raw_train, sample_fraction, seed)
+    train = offers_by_session(raw_train)
+    test = offers_by_session(common.test(spark, data_dir))
+    holidays = temporal.holiday_date_set(holiday_dates(spark, data_dir))
+
+    prep = OfferPreprocessor(holidays=holidays).fit(train)
+    train_f = cut_lineage(prep.transform(train))
+    test_f = cut_lineage(prep.transform(test))
+    builder = MatrixBuilder().fit(train_f)
+    x_train, x_test = builder.transform(train_f), builder.transform(test_f)
+    x_train, x_test, _ = encode_text_features(x_train, x_test)
+    x_train = cut_lineage(x_train.repartition(P.GROUP))
+    x_test = cut_lineage(x_test.repartition(P.GROUP))
+
+    candidates = numeric_features(x_train)
+    dropped = [(r["column"], r["reason"]) for r in selection.clean_features(x_train, candidates).collect()]
+    gone = {c for c, _ in dropped}
+    kept = [c for c in candidates if c not in gone]
+    assembler = FeatureAssembler().fit(x_train, kept)
+    train_m = cut_lineage(assembler.transform(x_train, [P.ID, P.GROUP, P.LABEL]).repartition(P.GROUP))
+    test_m = cut_lineage(assembler.transform(x_test, [P.ID, P.GROUP]).repartition(P.GROUP))
+    return Prepared(train_m, test_m, kept, dropped)
+
+
+@dataclass
+class CrossValidation:
+    """Results of grouped cross-validation."""
+
+    oof: DataFrame
+    test_scores: DataFrame
+    report: DataFrame
+    importance: DataFrame
+    models: list[RankerModel]
+
+
+def _fold_report(spark: SparkSession, oof: DataFrame, n_folds: int) -> DataFrame:
+    ranked = oof.withColumn("predicted_rank", windows.rank_by_score_expr("score"))
+    per_fold = metrics.hit_rate_at_k(ranked, by=["fold"]).collect()
+    rates = {r["fold"]: (r["eligible_sessions"], r["hit_rate"]) for r in per_fold}
+    pooled = metrics.hit_rate_at_k(ranked).first()
+    rows = [(f"fold_{f + 1}", int(rates.get(f, (0, 0.0))[0]), float(rates.get(f, (0, 0.0))[1])) for f in range(n_folds)]
+    rows.append(("mean", sum(r[1] for r in rows), sum(r[2] for r in rows) / n_folds))
+    rows.append(("pooled", int(pooled["eligible_sessions"]), float(pooled["hit_rate"])))
+    return spark.createDataFrame(rows, "split string, eligible_sessions bigint, hit_rate double")
+
+
+def _importance(spark: SparkSession, models: list[RankerModel], names: list[str]) -> DataFrame:
+    per_fold = [m.feature_gain() for m in models]
+    rows = []
+    for n in names:
+        gains = [float(g.get(n, 0.0)) for g in per_fold]
+        rows.append((n, *gains, sum(gains) / len(gains)))
+    fold_cols = ", ".join(f"fold_{i + 1} double" for i in range(len(models)))
+    return spark.createDataFrame(rows, f"feature string, {fold_cols}, average double").orderBy(F.desc("average"))
+
+
+def cross_validate(
+    prepared: Prepared,
+    params: RankerParams | None = None,
+    n_folds: int = P.N_FOLDS,
+    seed: int = P.SAMPLE_SEED,
+    parallel: bool = True,
+) -> CrossValidation:
+    """One model per grouped fold; held-out scores, mean test scores, fold report and gains."""
+    params = params or RankerParams()
+    train = prepared.train
+    spark = train.sparkSession
+    folds = sampling.assign_folds(train, n_folds, P.GROUP, seed)
+    with_fold = cut_lineage(train.join(folds, P.GROUP).repartition(P.GROUP))
+
+    def run(f: int):
+        fit_rows = with_fold.where(F.col("fold") != f)
+        held = with_fold.where(F.col("fold") == f)
+        model = LambdaRanker(params).fit(fit_rows, held, prepared.feature_names)
+        oof = cut_lineage(model.score(held).select(P.ID, P.GROUP, P.LABEL, "fold", "score"))
+        test = cut_lineage(model.score(prepared.test).select(P.ID, P.GROUP, F.col("score").alias("_s")))
+        return model, oof, test
+
+    if parallel:
+        with ThreadPoolExecutor(max_workers=n_folds) as pool:
+            results = list(pool.map(run, range(n_folds)))
+    else:
+        results = [run(f) for f in range(n_folds)]
+    models = [r[0] for r in results]
+    oof = results[0][1]
+    for r in results[1:]:
+        oof = oof.unionByName(r[1])
+    tests = results[0][2]
+    for r in results[1:]:
+        tests = tests.unionByName(r[2])
+    test_scores = tests.groupBy(P.ID, P.GROUP).agg((F.sum("_s") / n_folds).alias("score"))
+    report = _fold_report(spark, oof, n_folds)
+    importance = _importance(spark, models, prepared.feature_names)
+    return CrossValidation(oof, test_scores, report, importance, models)
+
+
+def rank_scores(scores: DataFrame, score: str = "score", out: str = "rank") -> DataFrame:
+    """1..N per session by descending score, ties by ascending Id."""
+    return scores.withColumn(out, windows.rank_by_score_expr(score))
+
+
+_RESULTS: dict[tuple, tuple[Prepared, CrossValidation]] = {}
+
+
+def run_cross_validation(
+    spark: SparkSession, data_dir: str, params: RankerParams | None = None, sample_fraction: float | None = P.SAMPLE_FRACTION
+) -> tuple[Prepared, CrossValidation]:
+    """Prepare and cross-validate once per session and data folder; later calls reuse the result."""
+    params = params or RankerParams()
+    key = (spark.sparkContext.applicationId, data_dir, repr(params), sample_fraction)
+    if key not in _RESULTS:
+        prepared = prepare(spark, data_dir, sample_fraction)
+        _RESULTS[key] = (prepared, cross_validate(prepared, params))
+    return _RESULTS[key]
