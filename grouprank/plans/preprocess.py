@@ -21,6 +21,7 @@ from grouprank.functions import duration_minutes, nan_to_null
 from grouprank.operators import encode, impute, schema, selection, temporal, windows
 from grouprank.operators import features as FT
 from grouprank.plans import common
+from grouprank.session import cut_lineage
 from grouprank.sources import holiday_dates, offers_by_session
 
 
@@ -148,26 +149,41 @@ class OfferPreprocessor:
         return impute.fill_categorical(df)
 
     def fit(self, train: DataFrame) -> "OfferPreprocessor":
+        self.fit_transform(train)
+        return self
+
+    def fit_transform(self, train: DataFrame, materialise: bool = True) -> DataFrame:
+        """Learn the choices on ``train`` and return its feature table.
+
+        The wide feature table is materialised once (a reliable checkpoint),
+        so the fitting aggregate and the final projection do not recompute it.
+        """
         base = self._base(train)
         found = {r["column"] for r in impute.detect_binary_columns(base).where("is_binary").collect()}
         self.binary = [c for c in base.columns if c in found and c not in (P.ID,)]
         feats = self._features(base)
+        if materialise:
+            feats = cut_lineage(feats)
         self.policy = impute.NullPolicy.fit(feats)
-        return self
+        return self._finish(feats)
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        feats = self._features(self._base(df))
+    def _finish(self, feats: DataFrame) -> DataFrame:
         if self.policy is not None:
             feats = self.policy.transform(feats)
         return schema.drop_listed_columns(feats, P.NON_INFORMATIVE_COLUMNS)
 
+    def transform(self, df: DataFrame, materialise: bool = False) -> DataFrame:
+        feats = self._features(self._base(df))
+        if materialise:
+            feats = cut_lineage(feats)
+        return self._finish(feats)
+
 
 def preprocess_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full feature table of the train offers, with choices learned on them."""
     holidays = temporal.holiday_date_set(holiday_dates(spark, data_dir))
     train = common.train_sessions(spark, data_dir)
-    prep = OfferPreprocessor(holidays=holidays).fit(train)
-    return prep.transform(train)
+    return OfferPreprocessor(holidays=holidays).fit_transform(train)
 
 
 def impute_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,8 +246,9 @@ def prepare_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     holidays = temporal.holiday_date_set(holiday_dates(spark, data_dir))
     train = common.train_sessions(spark, data_dir)
     test = offers_by_session(common.test(spark, data_dir))
-    prep = OfferPreprocessor(holidays=holidays).fit(train)
-    train_f, test_f = prep.transform(train), prep.transform(test)
+    prep = OfferPreprocessor(holidays=holidays)
+    train_f = cut_lineage(prep.fit_transform(train))
+    test_f = cut_lineage(prep.transform(test, materialise=True))
     builder = MatrixBuilder().fit(train_f)
     x_train = builder.transform(train_f).withColumn("side", F.lit("train"))
     x_test = builder.transform(test_f).withColumn("side", F.lit("test"))

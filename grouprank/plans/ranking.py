@@ -20,7 +20,7 @@ from grouprank import presets as P
 from grouprank.operators import encode, metrics, sampling, selection, temporal, windows
 from grouprank.operators.ranker import FeatureAssembler, LambdaRanker, RankerModel, RankerParams
 from grouprank.plans import common
-from grouprank.plans.preprocess import MatrixBuilder, OfferPreprocessor
+from grouprank.plans.preprocess import offer_features, parse_leg_times, trip_features
 from grouprank.plans.reports import validate_required
 from grouprank.session import cut_lineage
 from grouprank.sources import holiday_dates, offers_by_session
@@ -36,14 +36,22 @@ class Prepared:
     dropped: list[tuple[str, str]] = field(default_factory=list)
 
 
-def encode_text_features(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Frequency- or label-encode every text feature; returns both tables and the label-encoded names."""
+def encode_text_features(
+    train: DataFrame, test: DataFrame, cut_every: int = 4
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Frequency- or label-encode every text feature; returns both tables and the label-encoded names.
+
+    Each column is one lookup join; lineage is cut every ``cut_every``
+    columns so the plans stay small.
+    """
     text = [c for c, t in train.dtypes if t == "string" and c not in P.NON_FEATURES]
     if not text:
         return train, test, []
     methods = {r["column"]: r["method"] for r in encode.encoding_methods(train, text).collect()}
     labelled = []
-    for c in text:
+    for i, c in enumerate(text):
+        if i and i % cut_every == 0:
+            train, test = cut_lineage(train), cut_lineage(test)
         if methods[c] == "frequency":
             counts = encode.value_counts(train, c)
             train = encode.frequency_encode(train, counts, c)
@@ -61,13 +69,27 @@ def numeric_features(df: DataFrame) -> list[str]:
     return [c for c, t in df.dtypes if c not in skip and t not in ("string", "timestamp", "timestamp_ntz", "date")]
 
 
+def model_features(df: DataFrame, holidays: list) -> DataFrame:
+    """Keys, label and the numeric offer and trip features, in one projection."""
+    feats = trip_features(offer_features(parse_leg_times(df)), holidays=holidays)
+    keys = [c for c in (P.ID, P.GROUP, P.LABEL) if c in feats.columns]
+    numeric = [c for c in numeric_features(feats) if c not in keys]
+    return feats.select(*keys, *[F.col(c).cast("double").alias(c) for c in numeric])
+
+
 def prepare(
     spark: SparkSession,
     data_dir: str,
     sample_fraction: float | None = P.SAMPLE_FRACTION,
     seed: int = P.SAMPLE_SEED,
 ) -> Prepared:
-    """Train (sampled by whole sessions) and test offers to assembled, aligned matrices."""
+    """Train (sampled by whole sessions) and test offers to assembled, aligned matrices.
+
+    Features are the numeric offer and trip features plus the outbound
+    airport's train count, its hub flag and the outbound carrier's code; the
+    screening (near-constant and correlated columns) and the fill values
+    are learned on train.
+    """
     raw_train = common.train_raw(spark, data_dir)
     validate_required(raw_train)
     if sample_fraction is not None:
@@ -76,16 +98,23 @@ def prepare(
     test = offers_by_session(common.test(spark, data_dir))
     holidays = temporal.holiday_date_set(holiday_dates(spark, data_dir))
 
-    prep = OfferPreprocessor(holidays=holidays).fit(train)
-    train_f = cut_lineage(prep.transform(train))
-    test_f = cut_lineage(prep.transform(test))
-    builder = MatrixBuilder().fit(train_f)
-    x_train, x_test = builder.transform(train_f), builder.transform(test_f)
-    x_train, x_test, _ = encode_text_features(x_train, x_test)
-    x_train = cut_lineage(x_train.repartition(P.GROUP))
-    x_test = cut_lineage(x_test.repartition(P.GROUP))
-
-    candidates = numeric_features(x_train)
+    airport, carrier = P.DEPARTURE_AIRPORT, P.OUTBOUND_CARRIER
+    counts = encode.checked_broadcast(encode.value_counts(train, airport))
+    top = encode.top_categories(counts, P.HUB_COUNT)
+    dictionary = encode.category_union(train, test, carrier)
+
+    def matrix(df: DataFrame) -> DataFrame:
+        keys = [c for c in (P.ID, P.GROUP, P.LABEL) if c in df.columns]
+        cats = df.select(P.ID, airport, carrier)
+        cats = encode.category_count(cats, counts, airport, "dep_freq")
+        cats = encode.top_category_flag(cats, top, airport, "dep_is_hub")
+        cats = encode.label_encode(cats, dictionary, carrier, "carrier_code")
+        cats = cats.select(P.ID, *[F.col(c).cast("double").alias(c) for c in ("dep_freq", "dep_is_hub", "carrier_code")])
+        feats = model_features(df, holidays)
+        return cut_lineage(feats.join(cats, P.ID, "left").select(*keys, *[c for c in feats.columns if c not in keys], "dep_freq", "dep_is_hub", "carrier_code"))
+
+    x_train, x_test = matrix(train), matrix(test)
+    candidates = [c for c in x_train.columns if c not in (P.ID, P.GROUP, P.LABEL)]
     dropped = [(r["column"], r["reason"]) for r in selection.clean_features(x_train, candidates).collect()]
     gone = {c for c, _ in dropped}
     kept = [c for c in candidates if c not in gone]

@@ -1,0 +1,51 @@
+"""Each job equals its DuckDB reference SQL over the same Parquet tables."""
+
+import os
+
+import pytest
+
+import oracle
+from grouprank.plans import encoding_jobs, feature_jobs, ranking_jobs, reports, screening_jobs, table_jobs
+
+CASES = [
+    (reports, "group_size_audit"), (reports, "hit_rate_at_k"), (reports, "hit_rate_from_scores"),
+    (reports, "cheapest_first_hit_rate"), (reports, "check_rank_permutation"), (reports, "group_size"),
+    (reports, "rank_by_score"), (reports, "attach_scores"), (reports, "scan_offers"), (reports, "scan_row_keys"),
+    (reports, "check_submission_coverage"), (reports, "validate_required_columns"),
+    (encoding_jobs, "frequency_encode"), (encoding_jobs, "category_count"), (encoding_jobs, "top_categories"),
+    (encoding_jobs, "top_category_flag"), (encoding_jobs, "category_union"), (encoding_jobs, "label_encode"),
+    (encoding_jobs, "encode_categoricals"),
+    (screening_jobs, "drop_low_cardinality"), (screening_jobs, "correlation_matrix"),
+    (screening_jobs, "drop_correlated"), (screening_jobs, "profile_columns"),
+    (screening_jobs, "drop_correlated_pair"), (screening_jobs, "clean_features"),
+    (table_jobs, "drop_listed_columns"), (table_jobs, "select_features"), (table_jobs, "align_schema"),
+    (table_jobs, "nonfinite_to_null"), (table_jobs, "coerce_numeric"), (table_jobs, "narrow_types"),
+    (table_jobs, "detect_binary_columns"), (table_jobs, "fill_binary"), (table_jobs, "missing_flags"),
+    (table_jobs, "fill_with_flag"), (table_jobs, "fill_categorical"),
+] + [
+    (feature_jobs, n)
+    for n in [
+        "price_features", "price_per_duration", "fee_features", "baggage_total", "baggage_flags", "row_mean",
+        "direct_flags", "segment_counts", "trip_shape", "policy_flag", "token_count", "loyalty_match", "vip_flag",
+        "membership_flags", "duration_totals", "duration_ratio", "normalize_utc_offsets", "parse_timestamps",
+        "calendar_parts", "business_time", "lead_days", "holiday_flag", "ordinal_rank", "relative_rank",
+        "average_rank", "pct_rank", "diff_from_median", "diff_from_min", "extreme_flags",
+    ]
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
+def test_job_matches_reference_sql(spark, data_root, folder, module, name):
+    data_dir = os.path.join(data_root, folder)
+    df = getattr(module, name)(spark, data_dir)
+    sql = getattr(module, f"{name.upper()}_SQL")
+    assert oracle.compare(df, sql, data_dir) == []
+
+
+@pytest.mark.parametrize("name", ["write_ranking_parquet", "write_ranking_csv"])
+def test_written_ranking_reads_back(spark, data_root, name):
+    data_dir = os.path.join(data_root, "sf0.001")
+    df = getattr(ranking_jobs, name)(spark, data_dir)
+    assert df.columns == ["Id", "ranker_id", "selected"]
+    assert oracle.compare(df, ranking_jobs.WRITE_RANKING_SQL, data_dir) == []
