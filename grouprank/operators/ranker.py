@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouprank import presets as P
+from grouprank.functions import finite_or_null
 from grouprank.operators import metrics
 from grouprank.session import cut_lineage
 
@@ -68,7 +69,7 @@ class FeatureAssembler:
         self.columns = list(columns)
         if not self.columns:
             return self
-        row = df.agg(*[F.min(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(self.columns)]).first()
+        row = df.agg(*[F.min(finite_or_null(F.col(c).cast("double"))).alias(f"m{i}") for i, c in enumerate(self.columns)]).first()
         self.fills = {}
         for i, c in enumerate(self.columns):
             lo = row[f"m{i}"]
@@ -77,7 +78,8 @@ class FeatureAssembler:
 
     def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         filled = [
-            F.coalesce(F.col(c).cast("double"), F.lit(self.fills[c])).alias(f"_f{i}") for i, c in enumerate(self.columns)
+            F.coalesce(finite_or_null(F.col(c).cast("double")), F.lit(self.fills[c])).alias(f"_f{i}")
+            for i, c in enumerate(self.columns)
         ]
         wide = df.select(*keep, *filled)
         names = [f"_f{i}" for i in range(len(self.columns))]
