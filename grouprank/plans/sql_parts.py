@@ -1,7 +1,7 @@
-"""DuckDB SQL fragments shared by the reference SQL of the jobs.
+"""DuckDB SQL fragments shared by the DuckDB SQL of the jobs.
 
 They restate the column functions of ``grouprank.functions`` in DuckDB's
-dialect, so each job's reference SQL can be written as one constant.
+dialect, so each job's DuckDB SQL can be written as one constant.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Each job equals its DuckDB reference SQL over the same Parquet tables."""
+"""Each job equals its DuckDB SQL over the same Parquet tables."""
 
 import os
 
@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, module, name):
+def test_job_matches_duckdb_sql(spark, data_root, folder, module, name):
     data_dir = os.path.join(data_root, folder)
     df = getattr(module, name)(spark, data_dir)
     sql = getattr(module, f"{name.upper()}_SQL")

@@ -1,4 +1,4 @@
-"""Jobs without exact reference SQL, checked by their laws on the real tables."""
+"""Jobs without exact DuckDB SQL, checked by their laws on the real tables."""
 
 import os
 

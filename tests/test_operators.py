@@ -57,7 +57,7 @@ def test_price_windows_with_ties_and_nulls(spark):
     assert [r["med"] for r in out] == [-5.0, -5.0, 15.0, None, 5.0]
 
 
-def test_reference_window_example(spark):
+def test_two_session_window_example(spark):
     rows = [(1, 1, 100.0, 60.0, 70.0), (2, 1, 150.0, 80.0, 60.0), (3, 2, 200.0, 90.0, 80.0), (4, 2, 120.0, 100.0, 90.0)]
     df = spark.createDataFrame(rows, "Id long, ranker_id long, totalPrice double, a double, b double")
     df = df.withColumn("total_duration", F.col("a") + F.col("b"))
