@@ -7,12 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grouprank.llm.articles import extract_articles
 from grouprank.llm.exact import exact_duplicates
 from grouprank.llm.language import identify_languages
+from grouprank.llm.lines import duplicate_lines
 from grouprank.llm.mixing import mix_sources
+from grouprank.llm.neighbours import nearest_neighbours
 from grouprank.llm.packing import pack_documents
 from grouprank.llm.quality import quality_scores
 from grouprank.llm.simhash import near_duplicates
+from grouprank.llm.substrings import remove_repeats
 from grouprank.llm.tables import held_out, table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -57,3 +61,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
     return pack_documents(table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without strings of 100 bytes that start earlier in the corpus."""
+    found = remove_repeats(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every document that nearly repeat an earlier line."""
+    return duplicate_lines(table(spark, data_dir, "documents"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_articles(table(spark, data_dir, "pages"))
