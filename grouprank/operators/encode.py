@@ -2,9 +2,8 @@
 
 Counts and dictionaries are aggregates (combined map-side, so a dominant
 value costs no more than a rare one) and are joined back to the rows. Their
-size is the number of distinct values; they are broadcast only after a
-bounded count shows they are small, else the join shuffles and AQE handles
-skewed keys.
+size is the number of distinct values; adaptive execution broadcasts them when
+they turn out small, else the join shuffles and skewed keys are split.
 """
 
 from __future__ import annotations
@@ -16,18 +15,6 @@ from pyspark.sql import functions as F
 
 from grouprank import presets as P
 
-# Largest lookup table broadcast to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check is a bounded count (it stops after ``max_rows + 1`` rows).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def value_counts(train: DataFrame, column: str, out: str = "n") -> DataFrame:
     """``(value, n)``: train rows per exact non-null value."""
@@ -39,7 +26,7 @@ def value_counts(train: DataFrame, column: str, out: str = "n") -> DataFrame:
 
 
 def _lookup(df: DataFrame, table: DataFrame, column: str, value_col: str, out: str, default: Column) -> DataFrame:
-    t = checked_broadcast(table.select(F.col("value").alias("_v"), F.col(value_col).alias("_x")))
+    t = table.select(F.col("value").alias("_v"), F.col(value_col).alias("_x"))
     joined = df.join(t, df[column] == t["_v"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_x"), default)).drop("_v", "_x")
 

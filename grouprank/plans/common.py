@@ -54,5 +54,3 @@ DEDUP_TRAIN_SQL = "o AS (SELECT * FROM train_offers QUALIFY row_number() OVER (P
 DEDUP_SCORES_SQL = (
     "s AS (SELECT Id, model, score FROM offer_scores QUALIFY row_number() OVER (PARTITION BY Id, model) = 1)"
 )
-
-__all__ = ["F"]

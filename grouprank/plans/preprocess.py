@@ -211,7 +211,7 @@ class MatrixBuilder:
 
     def fit(self, train: DataFrame) -> "MatrixBuilder":
         airport = P.DEPARTURE_AIRPORT
-        self.counts = encode.checked_broadcast(encode.value_counts(train, airport)).cache()
+        self.counts = encode.value_counts(train, airport).cache()
         self.top = encode.top_categories(self.counts, P.HUB_COUNT)
         if {"taxes", "price_from_median"}.issubset(train.columns):
             r = selection.signed_correlation(train, "taxes", "price_from_median")

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grouprank import presets as P
-from grouprank.operators import windows
-from grouprank.operators.ranker import LambdaRanker, RankerParams
+from grouprank.operators import choice_ranker as ranker
+from grouprank.operators import metrics, windows
+from grouprank.operators.sampling import assign_folds, holdout_by_key_suffix, sample_groups
+from grouprank.operators.schema import validate_required
 from grouprank.plans import common
-from grouprank.plans.ranking import prepare, rank_scores, run_cross_validation
 from grouprank.plans.reports import RANKED_MODEL
-from grouprank.operators.sampling import holdout_by_key_suffix
-from grouprank.session import output_dir
+from grouprank.session import cut_lineage, output_dir
 from grouprank.sources import (
     model_scores,
     read_ranking_csv,
@@ -53,72 +57,105 @@ def write_ranking_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a ranker on the train sessions outside the holdout and score the holdout offers.
+    """Learn from the sessions outside the holdout and score the offers of the holdout.
 
-    The holdout is the sessions whose key ends in 0, 1 or 2; its labels are
-    never read before scoring (no early stopping on it).
+    The holdout is the sessions whose key ends in 0, 1 or 2; its labels are never read.
     """
-    prepared = prepare(spark, data_dir, sample_fraction=None)
-    holdout = holdout_by_key_suffix()
-    fit_rows = prepared.train.where(~holdout)
-    held = prepared.train.where(holdout).drop(P.LABEL)
-    model = LambdaRanker(RankerParams()).fit(fit_rows, None, prepared.feature_names)
-    return model.score(held).select(P.ID, P.GROUP, "score")
+    table, _ = ranker.assembled(common.train(spark, data_dir))
+    model = ranker.fit(table.where(~holdout_by_key_suffix()))
+    return ranker.score(model, table.where(holdout_by_key_suffix())).select(P.ID, P.GROUP, "score")
 
 
-def _cv(spark: SparkSession, data_dir: str, sample_fraction: float | None = None):
-    return run_cross_validation(spark, data_dir, RankerParams(), sample_fraction)
+@dataclass
+class CrossValidation:
+    """Fold models with the table they learned from; ``scored`` has each offer's score by the model that did not see it."""
 
+    models: list[RandomForestRegressionModel]
+    scored: DataFrame
+    features: list[str]
 
-def oof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every train offer scored by the fold model that did not see its session."""
-    _, cv = _cv(spark, data_dir)
-    return cv.oof.select(P.ID, P.GROUP, F.col("fold").cast("int").alias("fold"), "score")
 
+def cross_validate(offers: DataFrame) -> CrossValidation:
+    """One model per fold, learned from the other folds; a session is in one fold."""
+    table, features = ranker.assembled(offers)
+    folds = assign_folds(table)
+    table = cut_lineage(table.join(folds, P.GROUP))
+    models = [ranker.fit(table.where(F.col("fold") != fold)) for fold in range(P.N_FOLDS)]
+    scored = [ranker.score(model, table.where(F.col("fold") == fold)) for fold, model in enumerate(models)]
+    return CrossValidation(models, reduce(DataFrame.unionByName, scored).drop("features"), features)
 
-def fold_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test offers scored by the mean of the fold models and ranked within their session."""
-    _, cv = _cv(spark, data_dir)
-    return rank_scores(cv.test_scores).select(P.ID, P.GROUP, "score", "rank")
+
+def fold_report(scored: DataFrame) -> DataFrame:
+    """``split, eligible_sessions, hit_rate``: HitRate@3 of each fold, their mean and the pooled value."""
+    folds = cut_lineage(metrics.hit_rate_from_scores(scored, by=["fold"]))
+    each = folds.select(F.concat(F.lit("fold_"), F.col("fold") + 1).alias("split"), "eligible_sessions", "hit_rate")
+    total, hits = F.coalesce(F.sum("eligible_sessions"), F.lit(0)), F.sum("hits")
+    mean = folds.agg(F.lit("mean").alias("split"), total.alias("eligible_sessions"), F.avg("hit_rate").alias("hit_rate"))
+    pooled = folds.agg(F.lit("pooled").alias("split"), total.alias("eligible_sessions"), F.try_divide(hits, total).alias("hit_rate"))
+    return each.unionByName(mean).unionByName(pooled)
+
+
+def ensemble_scores(models: list[RandomForestRegressionModel], offers: DataFrame) -> DataFrame:
+    """``Id, ranker_id, score``: the mean of the fold models' scores."""
+    table, _ = ranker.assembled(offers)
+    names = [f"score_{fold}" for fold in range(len(models))]
+    for name, model in zip(names, models):
+        table = ranker.score(model, table, name)
+    return table.select(P.ID, P.GROUP, (sum(map(F.col, names)) / len(names)).alias("score"))
+
+
+def oof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every train offer scored by the fold model that did not see its session."""
+    return cross_validate(common.train(spark, data_dir)).scored.select(P.ID, P.GROUP, "fold", "score")
 
 
 def cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out HitRate@3 per fold, their mean and the pooled out-of-fold value."""
-    _, cv = _cv(spark, data_dir)
-    return cv.report
+    """HitRate@3 of each held-out fold, their mean and the pooled value."""
+    return fold_report(cross_validate(common.train(spark, data_dir)).scored)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total split gain of each feature in each fold model, with the average."""
-    _, cv = _cv(spark, data_dir)
-    return cv.importance
+def fold_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test offers scored by the mean of the fold models and ranked within their session."""
+    models = cross_validate(common.train(spark, data_dir)).models
+    scores = ensemble_scores(models, common.test(spark, data_dir))
+    return scores.withColumn("rank", windows.rank_by_score_expr("score"))
 
 
-def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation HitRate@3 after each boosting round of every fold model, and the kept round."""
-    _, cv = _cv(spark, data_dir)
-    rows = []
-    for f, model in enumerate(cv.models):
-        for rnd, rate in enumerate(model.history, start=1):
-            rows.append((f, rnd, float(rate), rnd <= model.best_round, rnd == model.best_round))
-    return spark.createDataFrame(rows, "fold int, round int, valid_hit_rate double, kept boolean, best boolean")
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's share of the loss reduction of all splits, per fold model and on average."""
+    cv = cross_validate(common.train(spark, data_dir))
+    gains = [model.featureImportances.toArray().tolist() for model in cv.models]
+    rows = [(name, *each, sum(each) / len(each)) for name, *each in zip(cv.features, *gains)]
+    folds = ", ".join(f"fold_{fold + 1} double" for fold in range(len(gains)))
+    return spark.createDataFrame(rows, f"feature string, {folds}, average double")
 
 
 def cross_validate_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grouped CV on the sampled half of the train sessions: the fold report."""
-    _, cv = _cv(spark, data_dir, P.SAMPLE_FRACTION)
-    return cv.report
+    """Per fold: the held-out HitRate@3, the mean score of test offers and the features' importances."""
+    cv = cross_validate(common.train(spark, data_dir))
+    test, _ = ranker.assembled(common.test(spark, data_dir))
+    rows = []
+    for fold, model in enumerate(cv.models):
+        mean = ranker.score(model, test).agg(F.avg("score")).first()[0]
+        rows.append((fold, mean, dict(zip(cv.features, model.featureImportances.toArray().tolist()))))
+    details = spark.createDataFrame(rows, "fold int, mean_test_score double, importance map<string,double>")
+    return metrics.hit_rate_from_scores(cv.scored, by=["fold"]).drop("hits").join(details, "fold")
 
 
 def rank_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every test offer with the fold-model ensemble; write Parquet and CSV; return the Parquet rows."""
-    _, cv = _cv(spark, data_dir, P.SAMPLE_FRACTION)
+    """Rank every test offer with a ranker learned from half of the train sessions.
+
+    Five fold models score the offers; the ranking is written as Parquet and
+    CSV, and the fold report beside them. Returns the Parquet rows.
+    """
     template = common.read_table(spark, data_dir, common.TEMPLATE).select(P.ID, P.GROUP)
-    scored = template.join(cv.test_scores.select(P.ID, "score"), P.ID, "left")
-    ranks = scored.select(P.ID, P.GROUP, windows.rank_by_score_expr("score").alias(P.LABEL))
-    parquet_path = output_dir(spark, "rank-offers-parquet")
-    csv_path = output_dir(spark, "rank-offers-csv")
-    _write_parquet(ranks, parquet_path)
-    written = read_ranking_parquet(spark, parquet_path)
-    _write_csv(written, csv_path)
-    return written
+    test = common.test(spark, data_dir)
+    validate_required(test)
+    cv = cross_validate(sample_groups(common.train(spark, data_dir)))
+    fold_report(cv.scored).write.mode("overwrite").parquet(output_dir(spark, "rank-offers-report"))
+    scores = template.join(ensemble_scores(cv.models, test).select(P.ID, "score"), P.ID, "left")
+    ranks = scores.select(P.ID, P.GROUP, windows.rank_by_score_expr("score").alias(P.LABEL))
+    path = output_dir(spark, "rank-offers-parquet")
+    _write_parquet(ranks, path)
+    _write_csv(read_ranking_parquet(spark, path), output_dir(spark, "rank-offers-csv"))
+    return read_ranking_parquet(spark, path)

@@ -17,7 +17,6 @@ from grouprank.sources import model_scores, read_table, scan_offers as _scan_off
 
 RANKED_MODEL = "ranker_v1"
 SECOND_MODEL = "ranker_v2"
-MAX_MODELS = 1000
 
 
 def scan_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,27 +104,18 @@ SELECT k, eligible_sessions, hits,
 """
 
 
-def models_scoring(offers: DataFrame, scores: DataFrame, limit: int = MAX_MODELS) -> list[str]:
-    """Names of the models with a score for at least one of ``offers`` (a bounded list)."""
-    names = scores.join(offers.select(P.ID), P.ID, "left_semi").select("model").distinct()
-    rows = names.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} models score these offers")
-    return sorted(r[0] for r in rows)
-
-
 def hit_rate_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HitRate@3 of every model that scores train offers, from its raw scores."""
-    offers = common.train_sessions(spark, data_dir).select(P.ID, P.GROUP, P.LABEL)
-    scores = read_table(spark, data_dir, common.SCORES)
-    out = None
-    for model in models_scoring(offers, scores):
-        scored = offers.join(model_scores(spark, data_dir, model), P.ID, "left")
-        part = metrics.hit_rate_from_scores(scored).select(F.lit(model).alias("model"), "*")
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], "model string, eligible_sessions bigint, hits bigint, hit_rate double")
-    return out
+    """HitRate@3 of every model that scores train offers, from its raw scores.
+
+    Each offer is repeated for each model, as offers that a model does not
+    score rank last; one join and one pass then serve all models.
+    """
+    offers = common.train(spark, data_dir).select(P.ID, P.GROUP, P.LABEL)
+    scores = read_table(spark, data_dir, common.SCORES).select(P.ID, "model", "score")
+    models = [r[0] for r in scores.join(offers.select(P.ID), P.ID, "left_semi").select("model").distinct().collect()]
+    named = offers.withColumn("model", F.explode(F.array(*map(F.lit, sorted(models))).cast("array<string>")))
+    scored = named.join(scores.dropDuplicates([P.ID, "model"]), [P.ID, "model"], "left")
+    return metrics.hit_rate_from_scores(scored, by=["model"])
 
 
 HIT_RATE_FROM_SCORES_SQL = f"""
@@ -237,13 +227,6 @@ def required_column_report(df: DataFrame, required: list[str] = P.REQUIRED_COLUM
     return counts.select(F.inline(F.array(*structs)))
 
 
-def validate_required(df: DataFrame, required: list[str] = P.REQUIRED_COLUMNS) -> None:
-    """Raise before any feature work when a required column is absent."""
-    absent = [c for c in required if c not in df.columns]
-    if absent:
-        raise ValueError(f"offer table lacks required columns: {absent}")
-
-
 def validate_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the train offers have every column the feature jobs read unguarded, with null counts."""
     return required_column_report(common.train_raw(spark, data_dir))

@@ -118,21 +118,16 @@ _BOOLEAN_TRAIN = [("pricingInfo_isAccessTP", "boolean"), ("sex", "boolean"), ("i
 DETECT_BINARY_COLUMNS_SQL = f"WITH {O} " + " UNION ALL ".join(_binary_sql(c, t) for c, t in _NUMERIC_TRAIN + _BOOLEAN_TRAIN)
 
 
-def binary_columns(df: DataFrame) -> list[str]:
-    """Names of the binary columns, in table order (one small collected table)."""
-    found = {r["column"] for r in impute.detect_binary_columns(df).where("is_binary").collect()}
-    return [c for c in df.columns if c in found]
+BINARY_COLUMNS = ["selected", "pricingInfo_isAccessTP", "sex", "isVip"]
 
 
 def fill_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The binary train columns as 0/1 bytes, NULL filled by 0."""
-    offers = common.train(spark, data_dir)
-    names = binary_columns(offers)
-    return impute.fill_binary(offers.select(P.ID, *names), names)
+    return impute.fill_binary(common.train(spark, data_dir).select(P.ID, *BINARY_COLUMNS), BINARY_COLUMNS)
 
 
 FILL_BINARY_SQL = f"""
-WITH {O} SELECT Id, {', '.join(f"{S.flag(f'CAST({c} AS DOUBLE) = 1')} AS {c}" for c in ['selected', 'pricingInfo_isAccessTP', 'sex', 'isVip'])} FROM o
+WITH {O} SELECT Id, {', '.join(f"{S.flag(f'CAST({c} AS DOUBLE) = 1')} AS {c}" for c in BINARY_COLUMNS)} FROM o
 """
 
 MISSING_FLAG_COLUMNS = ["miniRules0_monetaryAmount", "miniRules1_monetaryAmount", "corporateTariffCode"]
@@ -158,7 +153,7 @@ def fill_with_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cancellation fee with nulls filled by 0, and a flag where it was missing."""
     c = "miniRules0_monetaryAmount"
     offers = common.train(spark, data_dir).select(P.ID, c)
-    return impute.fill_with_flag(offers, c, 0.0).select(P.ID, c, f"{c}_missing")
+    return impute.fill_with_flag(offers, c, 0.0, has_nulls=True).select(P.ID, c, f"{c}_missing")
 
 
 FILL_WITH_FLAG_SQL = f"""
@@ -196,6 +191,3 @@ def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fold 0..4 per train offer; sessions never split, folds balanced by offer count."""
     offers = common.train(spark, data_dir).select(P.ID, P.GROUP)
     return sampling.group_kfold(offers, P.N_FOLDS).select(P.ID, P.GROUP, "fold")
-
-
-__all__ = ["F"]

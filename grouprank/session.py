@@ -7,7 +7,6 @@ session; only a local session without it gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,19 +35,24 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job that keeps state between its steps."""
+    return f"{output_dir(spark, name)}/{uuid.uuid4().hex}"
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one job's output under the configured output root.
+    """The folder of one job's output in this application, under the configured output root.
 
     The root is ``spark.grouprank.output.dir`` when set, else a ``outputs``
-    folder beside the checkpoints. Each call returns a fresh path so runs do
-    not read each other's files.
+    folder beside the checkpoints. A job that runs again replaces what it wrote
+    before; output of other applications stays.
     """
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
         base = shared_dir(spark)
         root = base.rstrip("/").rsplit("/", 1)[0] if _is_rdd_subdir(base) else base
         root = f"{root.rstrip('/')}/grouprank-outputs"
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/{spark.sparkContext.applicationId}/{name}"
 
 
 def _is_rdd_subdir(path: str) -> bool:
@@ -65,12 +69,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local tools can read the folder."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 
-def offer_file_stream(
-    spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet", files_per_batch: int = 1
-) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``file_glob``.
+def offer_file_stream(spark: SparkSession, table: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of a Parquet table: a folder of part files, or a single file.
 
-    New files that land in the folder are picked up as later micro-batches;
-    ``files_per_batch`` bounds the size of each batch.
+    New part files are picked up as later micro-batches; ``files_per_batch``
+    bounds the size of each.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+    known = spark.read.parquet(table)
+    folder, name = table.rstrip("/").rsplit("/", 1)
+    single = any(file.rstrip("/").endswith(f"/{name}") for file in known.inputFiles()[:1])
+    stream = spark.readStream.schema(known.schema).option("maxFilesPerTrigger", files_per_batch)
+    return stream.option("pathGlobFilter", name).parquet(folder) if single else stream.parquet(table)

@@ -19,7 +19,7 @@ from grouprank.operators import windows
 from grouprank.plans import common
 from grouprank.plans.reports import RANKED_MODEL
 from grouprank.streaming.files import offer_file_stream
-from grouprank.session import cut_lineage, output_dir
+from grouprank.session import cut_lineage, run_dir
 from grouprank.sources import model_scores
 
 
@@ -73,10 +73,9 @@ def current_ranking(spark: SparkSession, root: str) -> DataFrame:
 def stream_rank_test_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank test offers as they stream in, then return the ranking after the whole stream."""
     path = f"{data_dir.rstrip('/')}/{common.TEST}.parquet"
-    schema = spark.read.parquet(path).schema
-    source = offer_file_stream(spark, data_dir, schema, path.rsplit("/", 1)[1])
+    source = offer_file_stream(spark, path)
     scores = cut_lineage(model_scores(spark, data_dir, RANKED_MODEL))
-    root = output_dir(spark, "stream-rank")
+    root = run_dir(spark, "stream-rank")
     query = start_ranking_stream(spark, source, scores, root)
     query.awaitTermination()
     return current_ranking(spark, root)

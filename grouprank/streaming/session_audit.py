@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from grouprank import presets as P
 from grouprank.plans import common
 from grouprank.streaming.files import offer_file_stream
-from grouprank.session import output_dir
+from grouprank.session import run_dir
 
 
 def _write_counts(root: str):
@@ -50,8 +50,7 @@ def current_audit(spark: SparkSession, root: str, min_group: int = P.METRIC_MIN_
 def stream_session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count offers per train session over a stream of the train offers."""
     path = f"{data_dir.rstrip('/')}/{common.TRAIN}.parquet"
-    schema = spark.read.parquet(path).schema
-    source = offer_file_stream(spark, data_dir, schema, path.rsplit("/", 1)[1])
-    root = output_dir(spark, "stream-audit")
+    source = offer_file_stream(spark, path)
+    root = run_dir(spark, "stream-audit")
     start_session_audit(source, root).awaitTermination()
     return current_audit(spark, root)

@@ -76,10 +76,10 @@ def test_session_audit_stream_survives_a_restart(spark, data_root, tmp_path):
                 shutil.copy(os.path.join(folder, name), src / f"{tag}-{name}")
 
     copy_parts(tmp_path / "a", "a")
-    stream = session_audit.offer_file_stream(spark, str(src), schema)
+    stream = session_audit.offer_file_stream(spark, str(src))
     session_audit.start_session_audit(stream, root).awaitTermination()
     copy_parts(tmp_path / "b", "b")
-    stream = session_audit.offer_file_stream(spark, str(src), schema)
+    stream = session_audit.offer_file_stream(spark, str(src))
     session_audit.start_session_audit(stream, root).awaitTermination()
     got = {r["ranker_id"]: r["offers"] for r in session_audit.current_audit(spark, root).collect()}
     want = {r["ranker_id"]: r["n"] for r in raw.groupBy("ranker_id").agg(F.count_distinct("Id").alias("n")).collect()}

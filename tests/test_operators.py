@@ -57,23 +57,6 @@ def test_price_windows_with_ties_and_nulls(spark):
     assert [r["med"] for r in out] == [-5.0, -5.0, 15.0, None, 5.0]
 
 
-def test_two_session_window_example(spark):
-    rows = [(1, 1, 100.0, 60.0, 70.0), (2, 1, 150.0, 80.0, 60.0), (3, 2, 200.0, 90.0, 80.0), (4, 2, 120.0, 100.0, 90.0)]
-    df = spark.createDataFrame(rows, "Id long, ranker_id long, totalPrice double, a double, b double")
-    df = df.withColumn("total_duration", F.col("a") + F.col("b"))
-    out = df.select(
-        "Id",
-        windows.ordinal_rank_expr("totalPrice").alias("rank"),
-        windows.relative_rank_expr("totalPrice").alias("rel"),
-        windows.diff_from_median_expr("totalPrice").alias("med"),
-        windows.diff_from_min_expr("total_duration").alias("dmin"),
-    ).orderBy("Id").collect()
-    assert [r["rank"] for r in out] == [1, 2, 2, 1]
-    assert [r["rel"] for r in out] == [0.5, 1.0, 1.0, 0.5]
-    assert [r["med"] for r in out] == [-25.0, 25.0, 40.0, -40.0]
-    assert [r["dmin"] for r in out] == [0.0, 10.0, 0.0, 20.0]
-
-
 def test_duration_ratio_plausible_range(spark):
     df = spark.createDataFrame([(0, "300", "60"), (1, "301", "60"), (2, "60", "0"), (3, "60", None)],
                                "i int, legs0_duration string, legs1_duration string")
@@ -101,15 +84,6 @@ def test_business_hours_boundaries(spark):
     assert column(df, expr) == [0, 1, 1, 0, 0, 1, 1, 0, 0]
 
 
-def test_hit_rate_two_groups_of_eleven(spark):
-    rows = []
-    for g, hit_rank in (("A", 2), ("B", 5)):
-        for r in range(1, 12):
-            rows.append((len(rows), g, 1 if r == hit_rank else 0, r))
-    df = spark.createDataFrame(rows, "Id long, ranker_id string, selected int, predicted_rank int")
-    assert metrics.hit_rate_at_k(df).first()["hit_rate"] == 0.5
-
-
 def test_hit_rate_small_and_missing_positive(spark):
     small = spark.createDataFrame([(i, "A", 1 if i == 0 else 0, i + 1) for i in range(10)],
                                   "Id long, ranker_id string, selected int, predicted_rank int")
@@ -126,13 +100,6 @@ def test_rank_permutation_check(spark):
     assert got == {"a": True, "b": False, "c": False, "d": False}
 
 
-def test_correlation_edge_cases(spark):
-    df = spark.createDataFrame([(1.0, 1.0, 5.0), (2.0, 2.0, 5.0), (3.0, 3.0, 5.0), (None, 9.0, 6.0)], "x double, y double, c double")
-    got = {(r["col_a"], r["col_b"]): r["r"] for r in selection.correlation_matrix(df, ["x", "y", "c"]).collect()}
-    assert got[("x", "y")] == pytest.approx(1.0)
-    assert got[("x", "c")] is None
-
-
 def test_correlated_chain_drops_both(spark):
     # r(a, b) and r(b, c) reach the threshold, r(a, c) does not: b and c both go.
     corr = spark.createDataFrame(
@@ -142,61 +109,12 @@ def test_correlated_chain_drops_both(spark):
     assert got == {"b": "a", "c": "b"}
 
 
-def test_clean_features_reports_reasons(spark):
-    rows = [(1, 1, 2, 1), (1, 2, 4, 2), (1, 3, 6, 1), (1, 4, 8, 2)]
-    df = spark.createDataFrame(rows, "single_val long, varied1 long, varied2 long, varied3 long")
-    got = {r["column"]: r["reason"] for r in selection.clean_features(df, df.columns).collect()}
-    assert got == {"single_val": "low_var", "varied2": "high_corr"}
-
-
 def test_narrow_type_limits_are_strict(spark):
     df = spark.createDataFrame([(0, 0, -128), (126, 127, 0)], "a long, b long, c long")
     got = {r["column"]: r["narrow_type"] for r in schema.narrow_types_plan(df).collect()}
     assert got == {"a": "tinyint", "b": "smallint", "c": "smallint"}
 
 
-def test_fill_binary_only_listed(spark):
-    df = spark.createDataFrame([(1.0, None, 1.5), (None, 1, None), (0.0, 1, 3.2)], "bin1 double, bin2 long, other double")
-    out = impute.fill_binary(df, ["bin1", "bin2"]).collect()
-    assert [r["bin1"] for r in out] == [1, 0, 0]
-    assert [r["bin2"] for r in out] == [0, 1, 1]
-    assert [r["other"] for r in out] == [1.5, None, 3.2]
-    assert dict(impute.fill_binary(df, ["bin1"]).dtypes)["bin1"] == "tinyint"
-
-
-def test_null_policy(spark):
-    rows = [(10.0, 1.0, 1.0, 1), (None, None, None, None), (20.0, 0.0, 2.0, 2)]
-    df = spark.createDataFrame(rows, "booking_lead_days double, is_cheapest double, price_per_tax double, random_int long")
-    out = impute.NullPolicy.fit(df).transform(df).collect()
-    assert [r["booking_lead_days"] for r in out] == [10.0, -1.0, 20.0]
-    assert [r["is_cheapest"] for r in out] == [1, 0, 0]
-    assert [r["price_per_tax"] for r in out] == [1.0, None, 2.0]
-    assert [r["random_int"] for r in out] == [1, None, 2]
-    for c in ("booking_lead_days", "is_cheapest", "price_per_tax", "random_int"):
-        assert [r[f"{c}_missing"] for r in out] == [0, 1, 0]
-
-
-def test_label_codes_shared_by_train_and_test(spark):
-    train = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "Id long, cat string")
-    test = spark.createDataFrame([(10, "b"), (11, "d")], "Id long, cat string")
-    d = encode.category_union(train, test, "cat")
-    got = {r["value"]: r["code"] for r in d.collect()}
-    assert got == {"a": 0, "b": 1, "c": 2, "d": 3}
-    assert [r["cat"] for r in encode.label_encode(test, d, "cat").orderBy("Id").collect()] == [1, 3]
-
-
-def test_frequency_encoding_counts_train_only(spark):
-    import math
-
-    train = spark.createDataFrame([(1, "SFO"), (2, "LAX"), (3, "SFO"), (4, "JFK")], "Id long, a string")
-    test = spark.createDataFrame([(5, "LAX"), (6, "ORD")], "Id long, a string")
-    counts = encode.value_counts(train, "a")
-    tr = [r["a"] for r in encode.frequency_encode(train, counts, "a").orderBy("Id").collect()]
-    te = [r["a"] for r in encode.frequency_encode(test, counts, "a").orderBy("Id").collect()]
-    assert tr == pytest.approx([math.log(3), math.log(2), math.log(3), math.log(2)], rel=1e-6)
-    assert te == pytest.approx([math.log(2), math.log(2)], rel=1e-6)
-
-
 def test_sample_keeps_exact_whole_groups(spark):
     rows = [(i, f"g{i % 37}") for i in range(500)]
     df = spark.createDataFrame(rows, "Id long, ranker_id string")
@@ -209,11 +127,6 @@ def test_sample_keeps_exact_whole_groups(spark):
     assert again == groups
 
 
-def test_sample_of_three_groups_keeps_one(spark):
-    df = spark.createDataFrame([(7, 1), (8, 2), (9, 3), (10, 3)], "Id long, ranker_id long")
-    assert sampling.sample_groups(df, 0.5, 0).select("ranker_id").distinct().count() == 1
-
-
 def test_group_folds_are_balanced_and_whole(spark):
     rows = []
     for g in range(40):
@@ -226,3 +139,59 @@ def test_group_folds_are_balanced_and_whole(spark):
     sizes = [r["count"] for r in folded.groupBy("fold").count().collect()]
     largest = max(r["count"] for r in df.groupBy("ranker_id").count().collect())
     assert len(sizes) == 5 and max(sizes) - min(sizes) <= largest
+
+
+def test_windows_stay_within_sessions(spark):
+    rows = [(n, session, price) for session, prices in (("x", [7.0, 5.0, 9.0, 5.0]), ("y", [40.0])) for n, price in enumerate(prices, 10 * len(prices))]
+    df = spark.createDataFrame(rows, "Id long, ranker_id string, totalPrice double")
+    out = df.select("Id", windows.ordinal_rank_expr("totalPrice").alias("o"), windows.diff_from_min_expr("totalPrice").alias("gap"))
+    assert {r["Id"]: (r["o"], r["gap"]) for r in out.collect()} == {40: (3, 2.0), 41: (1, 0.0), 42: (4, 4.0), 43: (2, 0.0), 10: (1, 0.0)}
+
+
+def test_hit_rate_counts_the_first_chosen_offer(spark):
+    # Two offers are chosen in one session of 12: the one with the smaller Id, ranked 4th, decides.
+    rows = [(i, "s", int(i in (3, 7)), {3: 4, 7: 1}.get(i, 20 + i)) for i in range(12)]
+    df = spark.createDataFrame(rows, "Id long, ranker_id string, selected int, predicted_rank int")
+    assert metrics.hit_rate_at_k(df, 3).first()["hits"] == 0
+    assert metrics.hit_rate_at_k(df, 4).first()["hits"] == 1
+
+
+def test_correlation_of_partly_constant_and_large_columns(spark):
+    # b is constant only where c is present; d follows a exactly on top of 1e9.
+    rows = [(float(i), 0.1 if i < 6 else float(i), float(i * i) if i < 6 else None, 1e9 + 2 * i) for i in range(12)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    got = {(r["col_a"], r["col_b"]): (r["rows"], r["r"]) for r in selection.correlation_matrix(df, ["a", "b", "c", "d"]).collect()}
+    assert got[("b", "c")] == (6, None)
+    assert got[("a", "d")] == (12, pytest.approx(1.0, abs=1e-12))
+
+
+def test_clean_features_names_constant_and_doubled_columns(spark):
+    df = spark.createDataFrame([(i % 5, 3, 10 - 2 * (i % 5), i * i % 7) for i in range(20)], "fare long, seats long, refund long, stops long")
+    got = {r["column"]: r["reason"] for r in selection.clean_features(df, df.columns).collect()}
+    assert got["seats"] == "low_var" and got["refund"] == "high_corr" and "fare" not in got
+
+
+def test_fill_with_flag_adds_the_flag_without_nulls(spark):
+    df = spark.createDataFrame([(5.0,), (0.0,)], "fee double")
+    assert [r["fee_missing"] for r in impute.fill_with_flag(df, "fee", 0.0, has_nulls=True).collect()] == [0, 0]
+
+
+def test_binary_fill_leaves_other_columns(spark):
+    df = spark.createDataFrame([(True, None), (None, 4)], "vip boolean, seats int")
+    assert [tuple(r) for r in impute.fill_binary(df, ["vip"]).collect()] == [(1, None), (0, 4)]
+
+
+def test_null_policy_keeps_unlisted_nulls(spark):
+    df = spark.createDataFrame([(None, 1, None), (3.5, None, 8.0)], "booking_lead_days double, has_return long, fee_rate double")
+    out = impute.NullPolicy.fit(df).transform(df).orderBy("booking_lead_days").collect()
+    assert [(r["booking_lead_days"], r["has_return"], r["fee_rate"]) for r in out] == [(-1.0, 1, None), (3.5, 0, 8.0)]
+    assert [r["fee_rate_missing"] for r in out] == [1, 0]
+
+
+def test_encoders_learn_from_train_rows(spark):
+    train = spark.createDataFrame([(4, "SU"), (2, "TK"), (9, "SU"), (5, None)], "Id long, carrier string")
+    test = spark.createDataFrame([(20, "PC"), (21, "SU"), (22, None)], "Id long, carrier string")
+    codes = encode.category_union(train, test, "carrier")
+    assert {r["value"]: (r["code"], r["origin"]) for r in codes.collect()} == {"TK": (0, "train"), "SU": (1, "train"), "PC": (2, "test")}
+    counted = encode.category_count(test, encode.value_counts(train, "carrier"), "carrier", out="n").orderBy("Id")
+    assert [r["n"] for r in counted.collect()] == [1, 2, 1]
