@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,41 @@ from pyspark.sql import functions as F
 
 from grouprank.llm.tables import stored, texts
 
-CACHED_WORDS = 800_000
-MARKS = b'.,;:!?|&#$%*()[]"-/'
+CACHED_WORDS = 1_500_000
+
+
+def _kinds() -> bytes:
+    kinds = bytearray(b"!" * 128 + b"b" * 64 + b"d" * 64)
+    for kind, members in ((b"a", b"abcdefghijklmnopqrstuvwxyz0123456789"), (b".", b".,"), (b" ", b" \t\n\r\x0b\x0c"), (b"c", b"\xc3"), (b"e", b"\x97\xb7")):
+        for member in members:
+            kinds[member] = kind[0]
+    return bytes(kinds)
+
+
+#: Kind of each byte: letter or digit, mark, white space, and parts of longer characters.
+KINDS = _kinds()
+#: A full stop or comma at a word's end after something else than a plain or accented Latin letter or a digit:
+#: the tokenizer may join the two.
+JOINED_MARKS = (b"!. ", b".. ", b"e. ", b"bb. ", b"db. ")
+
+
+class WordNumbers(dict):
+    """Numbers words as they are first looked up and lists the new ones."""
+
+    def __init__(self):
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
 
 
 class WordTokens:
-    """Token ids of white-space separated words, each encoded once per task and worker.
+    """Token ids of white-space separated words, each encoded once while it is in the cache.
 
-    The tokenizer ignores white space, so a text's ids are those of its words
-    in order. A plain Latin word is encoded apart from the marks behind it,
-    which the tokenizer separates as well.
+    The tokenizer lower-cases texts and ignores white space, so a text's ids
+    are those of its words in order.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -40,43 +66,41 @@ class WordTokens:
         self.clear()
 
     def clear(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.numbers = WordNumbers()
         self.start, self.size = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self.flat, self.used = np.zeros(1 << 18, np.uint32), 0
 
-    def _parts(self, word: bytes) -> list[str]:
-        stem = word.rstrip(MARKS)
-        text = stem.decode("utf-8", "replace")
-        if text and text.isalpha() and max(text) < "Ā":
-            return [text.lower(), word[len(stem) :].decode()] if len(stem) < len(word) else [text.lower()]
-        return [word.decode("utf-8", "replace")]
-
-    def add(self, words: set[bytes]) -> None:
-        split = [(word, self._parts(word)) for word in words]
-        new = list({part for _, parts in split for part in parts if part not in self.parts})
-        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = encoded.ids
-        for word, parts in split:
-            ids = [i for part in parts for i in self.parts[part]]
-            n = len(self.number)
-            if n == len(self.size):
-                self.start, self.size = np.resize(self.start, 2 * n), np.resize(self.size, 2 * n)
-            while self.used + len(ids) > len(self.flat):
-                self.flat = np.resize(self.flat, 2 * len(self.flat))
-            self.flat[self.used : self.used + len(ids)] = ids
-            self.number[word], self.start[n], self.size[n] = n, self.used, len(ids)
-            self.used += len(ids)
+    def _add(self, words: list[bytes]) -> None:
+        encoded = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in words], add_special_tokens=False)
+        ids = [found.ids for found in encoded]
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        known, total = len(self.numbers), int(size.sum())
+        while known > len(self.size):
+            self.start, self.size = np.resize(self.start, 2 * len(self.start)), np.resize(self.size, 2 * len(self.size))
+        while self.used + total > len(self.flat):
+            self.flat = np.resize(self.flat, 2 * len(self.flat))
+        self.flat[self.used : self.used + total] = np.fromiter(chain.from_iterable(ids), np.uint32, total)
+        self.start[known - len(ids) : known] = self.used + np.cumsum(size) - size
+        self.size[known - len(ids) : known] = size
+        self.used += total
+
+    @staticmethod
+    def _words(text: bytes) -> list[bytes]:
+        if b"<|" not in text:  # names of special tokens are lower case
+            text = text.lower()
+        kinds = text.translate(KINDS)
+        if not any(mark in kinds for mark in JOINED_MARKS):
+            text = text.replace(b", ", b" , ").replace(b". ", b" . ").replace(b".\n", b" . ")
+        return text.split()
 
     def encode(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        new = set(words).difference(self.number)
-        if new:
-            if len(self.number) > CACHED_WORDS:
-                self.clear()
-                new = set(words)
-            self.add(new)
-        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        if len(self.numbers) > CACHED_WORDS:
+            self.clear()
+        words = self._words(text)
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        if self.numbers.new:
+            self._add(self.numbers.new)
+            self.numbers.new = []
         size = self.size[numbers]
         ends = np.cumsum(size)
         total = int(ends[-1]) if len(ends) else 0
