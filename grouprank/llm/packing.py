@@ -109,6 +109,14 @@ class WordTokens:
 
 _worker: dict[str, WordTokens] = {}
 
+
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """The cache of this Python worker, kept from task to task."""
+    if tokenizer_file not in _worker:
+        _worker[tokenizer_file] = WordTokens(tokenizer_file)
+    return _worker[tokenizer_file]
+
+
 PIECE = "id long, piece int, start long, length long, ids_crc32 long"
 PIECE_COLUMNS = ["id", "piece", "start", "length", "ids_crc32"]
 
@@ -117,7 +125,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
     """One row per piece of at most ``capacity`` ids: id, piece number, start, length and crc32 of its ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _worker.setdefault(tokenizer_file, WordTokens(tokenizer_file))
+        words = word_tokens(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("id").to_pylist(), texts(batch, "text")):
