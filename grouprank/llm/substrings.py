@@ -95,8 +95,9 @@ def _settle(name, content, doc, start, count, mixed) -> pa.RecordBatch:
     several = np.bincount(group, ~repeated)[group] > 1 if len(group) else known
     several |= np.bincount(group, mixed)[group] > 0 if len(group) else known
     state = np.where(repeated, REPEATED, np.where(known, MIXED, np.where(several, FIRST_MIXED, FIRST))).astype(np.int8)
+    order = np.lexsort((start, doc))  # neighbours share their first bytes, so that shuffled rows compress
     columns = [name.view(np.int64), content.view(np.int64), doc, start.astype(np.int32), count.astype(np.int32), state]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=RUN_SCHEMA)
+    return pa.RecordBatch.from_arrays([pa.array(c[order]) for c in columns], schema=RUN_SCHEMA)
 
 
 def _document_runs(length: int):
@@ -152,7 +153,8 @@ def _first_passages(name, doc, start, keep_first: bool) -> pa.RecordBatch:
     order = np.lexsort((start, doc, name))
     name, doc, start = name[order], doc[order], start[order]
     repeated = _earlier(name)
-    kept = slice(None) if keep_first else repeated
+    kept = np.flatnonzero(repeated | keep_first)
+    kept = kept[np.lexsort((start[kept], doc[kept]))]
     columns = [name.view(np.int64)[kept], doc[kept], start.astype(np.int32)[kept], repeated[kept]]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["name", "id", "start", "repeated"])
 

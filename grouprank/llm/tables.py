@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Iterator
 
@@ -18,6 +19,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let go of the shuffle files of finished steps.
+
+    Spark deletes them once the driver's garbage collector finds their plans
+    unused, which may take half an hour; until then they fill the disks.
+    """
+    for _ in range(2):  # the first round frees what still refers to the plans
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet in the shared checkpoint folder and read back.
 
@@ -25,6 +37,7 @@ def stored(df: DataFrame) -> DataFrame:
     twice, and a lost executor costs only its running tasks.
     """
     spark = df.sparkSession
+    release_shuffles(spark)
     path = f"{shared_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
