@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 
 from grouprank.llm.tables import stored
 
-SPACES = r"[\x20\x09-\x0D]+"
+OTHER_SPACES = "\t\r\x0b\x0c"
 COUNTERS = 1 << 20
 EARLIEST = 4
 LOW_BITS = (1 << 56) - 1
 
 
+def _words(text: Column) -> Column:
+    """The words of a line, with empty ones between repeated spaces."""
+    return F.split(F.translate(text, OTHER_SPACES, " " * len(OTHER_SPACES)), " ")
+
+
 def _hashes(text: Column) -> Column:
-    """Hashes of the distinct words of a text."""
-    return F.transform(F.array_distinct(F.array_remove(F.split(text, SPACES), "")), lambda word: F.xxhash64(word))
+    """Hashes of the distinct words of a line."""
+    return F.transform(F.array_remove(F.array_distinct(_words(text)), ""), lambda word: F.xxhash64(word))
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -34,7 +39,8 @@ def _rarity(lines: DataFrame) -> Column:
     this one makes prefixes rare.
     """
     slot = F.pmod(F.col("hash"), F.lit(COUNTERS))
-    seen = lines.select(F.explode("words").alias("hash")).groupBy(slot.alias("slot")).agg(F.count("*").alias("n"))
+    words = lines.select(F.explode(_words(F.col("text"))).alias("word")).where("word <> ''")
+    seen = words.select(F.xxhash64("word").alias("hash")).groupBy(slot.alias("slot")).agg(F.count("*").alias("n"))
     every = lines.sparkSession.range(COUNTERS).select(F.col("id").alias("slot"), F.lit(0).cast("long").alias("n"))
     dense = seen.unionByName(every).groupBy("slot").agg(F.sum("n").alias("n"))
     level = F.char(F.least(F.lit(126), F.floor(3 * F.log2(F.col("n") + 1)).cast("int") + 1))
@@ -84,7 +90,7 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hashed = lines.select("id", "number", _hashes(F.col("text")).alias("words"))
     size = F.size("words")
     prefix = size - F.ceil(size * F.lit(similarity) - 1e-9) + 1
-    ranked = hashed.where(size > 0).withColumn("words", _ordered(F.col("words"), _rarity(hashed)))
+    ranked = hashed.where(size > 0).withColumn("words", _ordered(F.col("words"), _rarity(lines)))
     ranked = stored(ranked.select(
         F.struct("id", "number").alias("line"), F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("check"),
         size.alias("size"), F.slice("words", F.lit(1), prefix.cast("int")).alias("prefix"),
