@@ -180,10 +180,19 @@ class OfferPreprocessor:
 
 
 def preprocess_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full feature table of the train offers, with choices learned on them."""
-    holidays = temporal.holiday_date_set(holiday_dates(spark, data_dir))
+    """The full feature table of train and test offers, told apart by ``side``.
+
+    Fills and flags are learned on the train offers. Types are the narrowest
+    that hold the values of both tables; test offers have a null label.
+    """
     train = common.train_sessions(spark, data_dir)
-    return OfferPreprocessor(holidays=holidays).fit_transform(train)
+    test = offers_by_session(common.test(spark, data_dir))
+    for offers in (train, test):
+        schema.validate_required(offers)
+    prep = OfferPreprocessor(holidays=temporal.holiday_date_set(holiday_dates(spark, data_dir)))
+    features = prep.fit_transform(train).withColumn("side", F.lit("train"))
+    features = features.unionByName(prep.transform(test).withColumn("side", F.lit("test")), allowMissingColumns=True)
+    return schema.narrow_types(cut_lineage(features))
 
 
 def impute_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +220,8 @@ class MatrixBuilder:
 
     def fit(self, train: DataFrame) -> "MatrixBuilder":
         airport = P.DEPARTURE_AIRPORT
-        self.counts = encode.value_counts(train, airport).cache()
+        known = train.where(F.col(airport) != P.TEXT_MISSING)  # the token of a missing airport is not an airport
+        self.counts = encode.value_counts(known, airport).cache()
         self.top = encode.top_categories(self.counts, P.HUB_COUNT)
         if {"taxes", "price_from_median"}.issubset(train.columns):
             r = selection.signed_correlation(train, "taxes", "price_from_median")
@@ -246,6 +256,8 @@ def prepare_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     holidays = temporal.holiday_date_set(holiday_dates(spark, data_dir))
     train = common.train_sessions(spark, data_dir)
     test = offers_by_session(common.test(spark, data_dir))
+    for offers in (train, test):
+        schema.validate_required(offers)
     prep = OfferPreprocessor(holidays=holidays)
     train_f = cut_lineage(prep.fit_transform(train))
     test_f = cut_lineage(prep.transform(test, materialise=True))

@@ -5,7 +5,7 @@ import os
 import pytest
 
 import oracle
-from grouprank.plans import encoding_jobs, feature_jobs, ranking_jobs, reports, screening_jobs, table_jobs
+from grouprank.plans import choice_jobs, encoding_jobs, feature_jobs, ranking_jobs, reports, screening_jobs, table_jobs
 
 CASES = [
     (reports, "group_size_audit"), (reports, "hit_rate_at_k"), (reports, "hit_rate_from_scores"),
@@ -22,6 +22,8 @@ CASES = [
     (table_jobs, "nonfinite_to_null"), (table_jobs, "coerce_numeric"), (table_jobs, "narrow_types"),
     (table_jobs, "detect_binary_columns"), (table_jobs, "fill_binary"), (table_jobs, "missing_flags"),
     (table_jobs, "fill_with_flag"), (table_jobs, "fill_categorical"),
+    (choice_jobs, "session_choice_profile"), (choice_jobs, "company_policy_share"),
+    (choice_jobs, "price_gap_to_cheapest_direct"), (choice_jobs, "choice_history_features"), (choice_jobs, "train_test_drift"),
 ] + [
     (feature_jobs, n)
     for n in [
