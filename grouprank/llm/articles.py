@@ -1,23 +1,23 @@
-"""Main text of web pages by wrappers inferred for each host.
-
-A page is a stream of text blocks, each with the containers around it. A few
-pages of a host are aligned one after the other: equal texts are template,
-differing ones become text slots, blocks that some pages lack become optional
-and blocks in a row of the same shape become repeated groups. The result is a
-regular expression without unions; its slots outside menus, adverts, forms,
-comments and the like name the containers that hold the article on that host.
+"""Main text of web pages, without what a host repeats on its pages.
+
+A page is a stream of text blocks, each with the containers around it. The
+article is what stands in ``article`` or ``main``, outside menus, adverts,
+forms, comments and the like. On pages without these elements it is all text
+outside such containers but for the host's template: texts that nearly all of
+its pages have at the same place.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouprank.llm.tables import stored
@@ -36,23 +36,15 @@ ASIDE = frozenset(
     consent cookie cookies disclaimer modal navbar navigation newsletter notice pagination popup promo promotion related replies search
     share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
-PAGES_PER_HOST = 6
+TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.9
 
 
-@dataclass
-class Block:
-    """A run of text: its containers and tag, its text (``None``: a slot) and how it occurs."""
+class Block(NamedTuple):
+    """A run of text with its containers and the tag before it."""
 
     path: tuple[str, ...]
     tag: str
-    text: str | None
-    repeated: bool = False
-    optional: bool = False
-    pages: int = 1
-
-    @property
-    def shape(self) -> tuple:
-        return self.path, self.tag
+    text: str
 
 
 def blocks(html: str) -> list[Block]:
@@ -89,111 +81,90 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def fold(page: list[Block]) -> list[Block]:
-    """Blocks in a row of one shape, or alternating in two or three, become repeated slots."""
-    out: list[Block] = []
-    for block in page:
-        out.append(Block(block.path, block.tag, block.text))
-        for period in (1, 2, 3):
-            tail, earlier = out[-period:], out[-2 * period : -period]
-            if len(earlier) == period and [b.shape for b in tail] == [b.shape for b in earlier]:
-                del out[-period:]
-                for repeated in earlier:
-                    repeated.text, repeated.repeated = None, True
-                break
-    return out
-
-
-def align(wrapper: list[Block], page: list[Block]) -> list[Block]:
-    """The wrapper generalised until it also describes ``page``."""
-    out: list[Block] = []
-    matcher = SequenceMatcher(None, [b.shape for b in wrapper], [b.shape for b in page], autojunk=False)
-    for kind, a, b, c, d in matcher.get_opcodes():
-        if kind == "equal":
-            for ours, theirs in zip(wrapper[a:b], page[c:d]):
-                same = ours.text if ours.text == theirs.text else None
-                repeated = ours.repeated or theirs.repeated
-                out.append(Block(ours.path, ours.tag, same, repeated, ours.optional, ours.pages + 1))
-        else:
-            out += [Block(b_.path, b_.tag, b_.text, b_.repeated, True, b_.pages) for b_ in wrapper[a:b] + page[c:d]]
-    return out
-
+@lru_cache(1 << 14)
+def _place(path: tuple[str, ...]) -> tuple[bool, bool]:
+    """Whether a container is outside the text, and whether it is within an article.
 
-def _aside(path: tuple[str, ...]) -> bool:
-    """Whether a container is not article text; a header within an article is its headline."""
+    A header within an article is its headline.
+    """
     within = False
     for label in path:
-        name, *names = re.split(r"[^a-z0-9]+", label)
-        if (name in ASIDE and not (name == "header" and within)) or not ASIDE.isdisjoint(names):
-            return True
-        within |= name in ARTICLE
-    return False
-
-
-def article_slots(wrapper: list[Block]) -> tuple[set[str], set[str]]:
-    """Containers that hold the article, and template texts inside them to leave out."""
-    kept = [block for block in wrapper if not _aside(block.path)]
-    inside = [block for block in kept if any(label.split()[0] in ARTICLE for label in block.path)]
-    if inside:
-        return {"\t".join(block.path) for block in inside}, set()
-    template = {block.text for block in kept if block.text and block.pages >= 3 and not block.optional}
-    slots = [block for block in kept if block.text not in template] or kept
-    return {"\t".join(block.path) for block in slots}, template if slots is not kept else set()
-
-
-def infer(pages: list[str]) -> tuple[set[str], set[str]]:
-    wrapper: list[Block] | None = None
-    for html in pages:
-        page = fold(blocks(html))
-        wrapper = page if wrapper is None else align(wrapper, page)
-    return article_slots(wrapper or [])
-
-
-def main_text(html: str, containers: set[str], template: set[str]) -> str:
-    """The article of one page; a page without the host's containers is its own example."""
-    page = blocks(html)
-    if not any("\t".join(block.path) in containers for block in page):
-        containers, template = article_slots(fold(page))
-    return " ".join(b.text for b in page if "\t".join(b.path) in containers and b.text not in template)
-
-
-def _host_wrapper(pages: pa.Table) -> pa.Table:
-    examples = sorted({html.as_py() or "" for html in pages.column("html")})
-    containers, template = infer(examples)
-    return pa.table(
-        {"site": pages.column("host")[:1], "containers": [sorted(containers)], "template": [sorted(template)]},
-        schema=pa.schema([("site", pa.string()), ("containers", pa.list_(pa.string())), ("template", pa.list_(pa.string()))]),
-    )
-
-
-def extract_articles(
-    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", pages_per_host: int = PAGES_PER_HOST
-) -> DataFrame:
+        element, *names = re.split(r"[^a-z0-9]+", label)
+        if (element in ASIDE and not (element == "header" and within)) or not ASIDE.isdisjoint(names):
+            return True, within
+        within |= element in ARTICLE
+    return False, within
+
+
+def article(page: list[Block]) -> tuple[list[Block], bool]:
+    """The blocks of the article, and whether the page marks it as such."""
+    kept = [block for block in page if not _place(block.path)[0]]
+    inside = [block for block in kept if _place(block.path)[1]]
+    return inside or kept, bool(inside)
+
+
+def _hash(*parts: str) -> int:
+    return xxhash.xxh64_intdigest("\t".join(parts).encode("utf-8", "replace")) - (1 << 63)
+
+
+def _spot(block: Block) -> int:
+    """The place of a block by its elements alone, as names may differ from page to page."""
+    return _hash(*(label.split()[0] for label in block.path), block.tag)
+
+
+SEEN = pa.schema([("host", pa.string()), ("spot", pa.int64()), ("text", pa.int64()), ("page", pa.int64())])
+
+
+def _unmarked_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places and texts of each page without a marked article; a null text stands for the place itself."""
+    for batch in batches:
+        rows = []
+        for host, html in zip(batch.column("host"), batch.column("html")):
+            found, marked = article(blocks(html.as_py()))
+            if not marked:
+                page = _hash(*(block.text for block in found))
+                spots = {(_spot(block), text) for block in found for text in (None, _hash(block.text))}
+                rows += [(host.as_py(), spot, text, page) for spot, text in spots]
+        columns = zip(*rows) if rows else [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, SEEN)], schema=SEEN)
+
+
+def _templates(source: DataFrame) -> DataFrame:
+    """``(site, template)``: the template of each host that has one, from all its different pages."""
+    seen = source.select("host", "html").mapInArrow(_unmarked_texts, "host string, spot long, text long, page long").distinct()
+    counts = seen.groupBy("host", "spot", "text").agg(F.count("*").alias("n"))
+    counts = stored(counts.where(F.col("n") >= TEMPLATE_PAGES))
+    pages = counts.where("text is null").select("host", "spot", F.col("n").alias("pages"))
+    found = counts.where("text is not null").join(pages, ["host", "spot"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    return stored(found.groupBy(F.col("host").alias("site")).agg(F.collect_list(F.struct("spot", "text")).alias("template")))
+
+
+def main_text(html: str, template: set[tuple[int, int]]) -> str:
+    """The article of one page; a page that holds nothing but template keeps it."""
+    found, marked = article(blocks(html))
+    if template and not marked:
+        found = [block for block in found if (_spot(block), _hash(block.text)) not in template] or found
+    return " ".join(block.text for block in found)
+
+
+def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: ``id_col``, ``url_col``, ``text``, ``n_chars`` (code points).
 
-    A host's wrapper comes from at most ``pages_per_host`` of its pages, picked
-    by a hash of the id; pages without a host share one. Null html is empty and
-    gives an empty text. Text in none of the known containers is handled by the
-    page's own structure. Repeated rows stay.
+    Every page counts for the template of its host; pages without a host share
+    one. Null html is empty and gives an empty text. Repeated rows stay.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"), host.alias("host"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("id"), "id")
-    chosen = source.select("id", "host").withColumn("n", F.row_number().over(order)).where(F.col("n") <= pages_per_host)
-    examples = source.join(chosen.select("id").distinct(), "id", "left_semi")
-    wrappers = stored(
-        examples.groupBy("host").applyInArrow(_host_wrapper, "site string, containers array<string>, template array<string>")
-    )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for html, containers, template in zip(*(batch.column(c) for c in ("html", "containers", "template"))):
-                found.append(main_text(html.as_py(), set(containers.as_py() or ()), set(template.as_py() or ())))
+            for html, template in zip(batch.column("html"), batch.column("template")):
+                found.append(main_text(html.as_py(), {(t["spot"], t["text"]) for t in template.as_py() or ()}))
             counts = pa.array(map(len, found), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(found, pa.string()), counts], ["id", "url", "text", "n_chars"])
 
-    joined = source.join(wrappers, F.col("host") == F.col("site"), "left").select("id", "url", "html", "containers", "template")
+    joined = source.join(_templates(source), F.col("host") == F.col("site"), "left").select("id", "url", "html", "template")
     kind = dict(source.dtypes)
     result = joined.mapInArrow(extract, f"id {kind['id']}, url {kind['url']}, text string, n_chars long")
     return result.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", "n_chars")

@@ -141,6 +141,20 @@ def test_articles(spark):
     assert found == {1: "T & U one two3 four", 2: ""} | {n: f"story {n}" for n in range(3, 8)}
 
 
+def articles(spark, pages):
+    """Texts by page number; the pages are made up for the test."""
+    rows = [(n, "http://c.example/", page) for n, page in enumerate(pages)]
+    found = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_articles_of_rare_layouts_are_whole(spark):
+    flat = [f"<body><article><p>story {n}</p></article></body>" for n in range(40)]
+    lists = "<body><article><p>a</p><ul><li>b</li></ul><table><tr><td>c</td></tr></table><figure>d</figure></article></body>"
+    plain = [f"<body><div>Site</div><div id=post-{n}><p>plain {n}</p></div></body>" for n in range(4)]
+    assert articles(spark, flat + [lists] + plain) == [f"story {n}" for n in range(40)] + ["a b c d"] + [f"plain {n}" for n in range(4)]
+
+
 def test_classifiers_learn_held_out_documents(spark, data_root, docs, empty):
     from grouprank.llm import jobs
 
