@@ -36,6 +36,8 @@ ASIDE = frozenset(
     consent cookie cookies disclaimer modal navbar navigation newsletter notice pagination popup promo promotion related replies search
     share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that say nothing about the content: "comment-list" holds comments, but "has-sidebar" no sidebar.
+NEUTRAL = frozenset("area bar block box buttons links list posts section site slot".split())
 TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.9
 
 
@@ -85,14 +87,22 @@ def blocks(html: str) -> list[Block]:
 def _place(path: tuple[str, ...]) -> tuple[bool, bool]:
     """Whether a container is outside the text, and whether it is within an article.
 
-    A header within an article is its headline.
+    A header within an article is its headline. The names of ``body``, ``main``
+    and ``article`` describe the page and are not judged.
     """
     within = False
     for label in path:
-        element, *names = re.split(r"[^a-z0-9]+", label)
-        if (element in ASIDE and not (element == "header" and within)) or not ASIDE.isdisjoint(names):
+        element, *names = label.split()
+        aside = ASIDE - {"header"} if within else ASIDE
+        if element in aside:
             return True, within
-        within |= element in ARTICLE
+        if element in ARTICLE:
+            within = True
+        elif element != "body":
+            for name in names:
+                words = set(re.split(r"[^a-z0-9]+", name)) - NEUTRAL - {""}
+                if words and words <= aside:
+                    return True, within
     return False, within
 
 

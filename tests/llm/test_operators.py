@@ -155,6 +155,14 @@ def test_articles_of_rare_layouts_are_whole(spark):
     assert articles(spark, flat + [lists] + plain) == [f"story {n}" for n in range(40)] + ["a b c d"] + [f"plain {n}" for n in range(4)]
 
 
+def test_names_of_the_page_do_not_hide_its_article(spark):
+    pages = [
+        '<body class="has-sidebar"><main class="with-sidebar"><article class="post share"><p>one</p></article></main></body>',
+        '<body class="no-sidebar"><div class="content has-sidebar"><p>two</p><div class="comment-list">no</div><div class="sidebar">no</div></div></body>',
+    ]
+    assert articles(spark, pages) == ["one", "two"]
+
+
 def test_classifiers_learn_held_out_documents(spark, data_root, docs, empty):
     from grouprank.llm import jobs
 
