@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grouprank.llm.tables import stored, texts
+from grouprank.llm.tables import numbered, stored, texts
 
 ANCHOR = 32
 PAIRS_PER_TASK = 1_000_000
@@ -200,10 +200,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Removes each UTF-8 byte covered by a string of ``length`` bytes (32 at
     least) that also starts earlier, in a smaller id or earlier in the same
     text. Strings are judged on the input and never cross documents. Null and
-    short texts stay as they are; ids must be unique and not null for texts of
-    ``length`` bytes or more.
+    short texts stay as they are. Null ids come last; rows that share an id are
+    documents of their own, so that the first of equal rows keeps its text.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    given = docs.select(F.col(id_col).cast("long").alias("given"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    given = numbered(given, "given", "id")
+    source = given.select("id", "text")
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(least, size // 30 // PAIRS_PER_TASK)
@@ -218,5 +220,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     passages = stored(passages.repartition(tasks, key).mapInArrow(_compare_passages, PASSAGE).select("id", "start"))
     repeated = found.where(F.col("state") == REPEATED).select("id", "start", "count")
     repeated = repeated.unionByName(passages.withColumn("count", F.lit(1))).groupBy("id").agg(bounds)
-    result = source.join(repeated, "id", "left").select("id", "text", "runs")
+    result = given.join(repeated, "id", "left").select(F.col("given").alias("id"), "text", "runs")
     return result.mapInArrow(_remove(length), "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grouprank.operators.sampling import global_index
 from grouprank.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -43,6 +44,21 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, id_col: str, out: str) -> DataFrame:
+    """``docs`` with a number of its own for each row, in the order of ``id_col``, null last.
+
+    Ids that are unique and not null serve as they are. Otherwise rows of one
+    id are ordered by a hash of their content and the numbers are stored.
+    """
+    ids = docs.groupBy(F.col(id_col).alias("id")).agg(F.count("*").alias("n"))
+    if ids.where("id is null or n > 1").isEmpty():
+        return docs.withColumn(out, F.col(id_col))
+    rows = stored(docs.withColumn("_at", F.monotonically_increasing_id()))
+    keys = rows.select(F.col(id_col).alias("id"), F.xxhash64(*docs.columns).alias("content"), "_at")
+    places = global_index(keys, [F.asc_nulls_last("id"), F.asc("content"), F.asc("_at")], out).select("_at", out)
+    return stored(rows.join(places, "_at").drop("_at"))
+
+
 def texts(batch: pa.RecordBatch, column: str) -> Iterator[bytes]:
     """UTF-8 bytes of each text of a batch, one at a time; null is empty."""
     for value in batch.column(column).cast(pa.large_binary()):

@@ -92,6 +92,14 @@ def test_remove_repeats(docs, empty):
     assert remove_repeats(empty).isEmpty()
 
 
+def test_remove_repeats_keeps_one_of_equal_rows(spark):
+    first, second = words(21, 60), words(22, 60)
+    rows = [(1, first), (1, first), (2, second), (None, second), (None, words(23, 60)), (None, None)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    kept = sorted((r.doc_id or 9, bytes(r.kept).decode()) for r in found)
+    assert kept == sorted([(1, first), (1, ""), (2, second), (9, ""), (9, words(23, 60)), (9, "")])
+
+
 def test_duplicate_lines(docs, empty):
     earlier, wanted = [], {}
     for n, text in enumerate(TEXTS):
