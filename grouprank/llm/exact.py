@@ -31,10 +31,11 @@ LOCAL_BYTES = 64 << 20
 
 def normalise(text: bytes) -> bytes:
     """Each run of ASCII white space becomes one space, at the ends too."""
-    out = b" ".join(text.split())
+    words = text.split()
+    out = b" ".join(words)
     if text[:1] and text[:1] in SPACE:
         out = b" " + out
-    if len(out) > 1 and text[-1:] in SPACE:
+    if words and text[-1:] in SPACE:
         out += b" "
     return out
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grouprank.llm.articles import extract_articles
-from grouprank.llm.exact import exact_duplicates
+from grouprank.llm.exact import exact_duplicates, normalise
 from grouprank.llm.language import identify_languages
 from grouprank.llm.lines import duplicate_lines
 from grouprank.llm.mixing import mix_sources
@@ -51,6 +51,11 @@ def test_exact_duplicates(docs, empty):
     assert exact_duplicates(empty).isEmpty()
 
 
+def test_white_space_at_the_ends_becomes_one_space():
+    for text in ("", " ", " \n", "x", "x\n", " x", "\tx \n", "xy\n", "x  y"):
+        assert normalise(text.encode()).decode() == re.sub(r"[ \t-\r]+", " ", text)
+
+
 def test_near_duplicates(docs, empty):
     prints = {10 * n: fingerprint((text or "").encode()) for n, text in enumerate(TEXTS)}
     found = {r.doc_id: r for r in near_duplicates(docs).collect()}
