@@ -17,11 +17,13 @@ from grouprank.llm.mixing import mix_sources
 from grouprank.llm.packing import pack_documents
 from grouprank.llm.quality import quality_scores
 from grouprank.llm.simhash import near_duplicates
-from grouprank.llm.tables import held_out, stored, table
+from grouprank.llm.tables import held_out, numbered, stored, table
 
+ROW = "_row"
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+def _without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    return docs.join(dropped.select(key), key, "left_anti").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,19 +33,22 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The smallest id of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    """One row of each group of equal texts, of the smallest id."""
+    rows = numbered(docs, "doc_id", ROW)
+    return _without(rows, exact_duplicates(rows, ROW).where("not kept"), ROW).drop(ROW)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The smallest id of each group of near copies by fingerprint."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """One row of each group of near copies by fingerprint, of the smallest id."""
+    rows = numbered(docs, "doc_id", ROW)
+    return _without(rows, near_duplicates(rows, ROW).where(F.col(ROW) != F.col("component_id")), ROW).drop(ROW)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    taken = mix_sources(docs).where("repetitions > 0").select("doc_id", "repetitions")
-    repeated = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "repetitions")))
+    rows = numbered(docs, "doc_id", ROW)
+    taken = mix_sources(rows, ROW).where("repetitions > 0").select(ROW, "repetitions")
+    repeated = rows.join(taken, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), "repetitions")))
     return repeated.select(docs.columns)
 
 

@@ -84,6 +84,19 @@ def test_mix_fills_targets_without_exceeding_caps(docs, empty):
     assert mix_sources(empty).isEmpty()
 
 
+def test_pipeline_stages_treat_rows_of_one_id_apart(spark):
+    import corpus_pipeline as stages
+
+    texts = [words(n, 50) for n in range(31, 34)]
+    rows = [(1, texts[0], "a"), (1, texts[0], "a"), (2, texts[1], "a"), (2, texts[0], "a"), (None, texts[2], "b"), (None, texts[2], "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    once = sorted([(1, texts[0]), (2, texts[1]), (None, texts[2])], key=str)
+    for stage in (stages.drop_copies, stages.drop_near_copies):
+        assert sorted(((r.doc_id, r.text) for r in stage(spark, docs, "").collect()), key=str) == once
+    mixed = [r.text for r in stages.mix(spark, docs, "").collect()]
+    assert all(mixed.count(text) <= 3 * [r[1] for r in rows].count(text) for text in texts) and texts[2] in mixed
+
+
 def test_remove_repeats(docs, empty):
     seen, found = set(), {r.doc_id: r for r in remove_repeats(docs).collect()}
     for n, text in enumerate(TEXTS):
