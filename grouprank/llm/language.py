@@ -11,6 +11,7 @@ a batch of texts is scored by one matrix product.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,12 +42,16 @@ def ngram_set(text: str) -> np.ndarray:
 
 
 def _sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int, languages: int):
-    """Sets and languages of at most ``per_language`` x ``languages`` labelled texts, chosen by hash of the id."""
+    """Sets and languages of labelled texts, chosen by hash of the id.
+
+    Each language has at most ``per_language``; more than ``languages`` of them
+    share ``per_language`` x ``languages`` texts evenly, one each at least.
+    """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang"))
     source = source.where("lang is not null and id is not null")
-    chosen = source.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    chosen = chosen.select("id").orderBy(F.xxhash64("id"), "id").limit(per_language * languages)
+    share = max(1, per_language * languages // max(languages, source.select("lang").distinct().count()))
+    chosen = source.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= share).select("id")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +73,11 @@ def fit(sets: np.ndarray, langs: list[str], landmarks: int = 256, ridge: float =
     """Languages, weights (``BINS`` x languages) and intercepts of one-versus-rest ridge regressions."""
     names = sorted(set(langs))
     unit = sets / np.sqrt(np.maximum(sets.sum(1, keepdims=True), 1))
-    marks = unit[:landmarks]
+    seen, turns = Counter(), []
+    for lang in langs:
+        turns.append(seen[lang])
+        seen[lang] += 1
+    marks = unit[np.argsort(turns, kind="stable")[: max(landmarks, len(names))]]  # languages take turns
     value, vector = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = value > 1e-6 * value.max()
     basis = marks.T @ (vector[:, kept] / np.sqrt(value[kept]))
@@ -87,8 +96,9 @@ def identify_languages(
     """One row per document: ``id_col``, ``lang_pred`` and ``score`` (0 to 1).
 
     The model learns from at most ``per_language`` texts of each language of
-    ``training`` and ``per_language * languages`` in all, picked by a hash of
-    the id; rows without a language are ignored. Texts that are null or hold no
+    ``training``, picked by a hash of the id; with more than ``languages``
+    languages each has an equal share of ``per_language * languages`` texts, one
+    at least. Rows without a language are ignored. Texts that are null or hold no
     letter, and all texts when nothing can be learned, are ``und`` with score 0.
     """
     sets, langs = _sample(training, id_col, text_col, lang_col, per_language, languages)

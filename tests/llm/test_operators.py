@@ -189,6 +189,14 @@ def test_names_of_the_page_do_not_hide_its_article(spark):
     assert articles(spark, pages) == ["one", "two"]
 
 
+def test_every_language_is_learned(spark):
+    # Made-up languages of one repeated letter each.
+    rows = [(n, chr(97 + n % 20) * 3, f"l{n % 20:02}") for n in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify_languages(docs, docs, per_language=4, languages=2).collect()}
+    assert found == {n: lang for n, _, lang in rows}
+
+
 def test_classifiers_learn_held_out_documents(spark, data_root, docs, empty):
     from grouprank.llm import jobs
 
