@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouprank import presets as P
+from grouprank.operators.sampling import global_index
 
 
 def value_counts(train: DataFrame, column: str, out: str = "n") -> DataFrame:
@@ -84,7 +85,7 @@ def category_union(
     """``value, code, origin``: train values by first train key, then test-only values.
 
     Codes are 0, 1, 2, ... in that order. The dictionary holds one row per
-    distinct value of a low-cardinality column and is numbered in one task.
+    distinct value and is sorted and numbered over many tasks.
     """
     first_train = train.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
         F.min(key).alias("_first")
@@ -96,10 +97,9 @@ def category_union(
         )
         only_test = first_test.join(first_train.select("value"), "value", "left_anti").withColumn("_side", F.lit(1))
         parts = first_train.unionByName(only_test)
-    w = Window.orderBy("_side", "_first", "value")
-    return parts.select(
+    return global_index(parts, [F.asc("_side"), F.asc("_first"), F.asc("value")]).select(
         "value",
-        (F.row_number().over(w) - 1).cast("int").alias("code"),
+        F.col("_pos").cast("int").alias("code"),
         F.when(F.col("_side") == 0, "train").otherwise("test").alias("origin"),
     )
 

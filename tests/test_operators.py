@@ -192,6 +192,7 @@ def test_encoders_learn_from_train_rows(spark):
     train = spark.createDataFrame([(4, "SU"), (2, "TK"), (9, "SU"), (5, None)], "Id long, carrier string")
     test = spark.createDataFrame([(20, "PC"), (21, "SU"), (22, None)], "Id long, carrier string")
     codes = encode.category_union(train, test, "carrier")
+    assert "Window" not in codes._jdf.queryExecution().toString()  # a window over all values would be one task
     assert {r["value"]: (r["code"], r["origin"]) for r in codes.collect()} == {"TK": (0, "train"), "SU": (1, "train"), "PC": (2, "test")}
     counted = encode.category_count(test, encode.value_counts(train, "carrier"), "carrier", out="n").orderBy("Id")
     assert [r["n"] for r in counted.collect()] == [1, 2, 1]
