@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grouprank.llm.articles import extract_articles
+from grouprank.llm.divergence import source_divergence
 from grouprank.llm.exact import exact_duplicates
 from grouprank.llm.language import identify_languages
 from grouprank.llm.lines import duplicate_lines
@@ -18,6 +19,7 @@ from grouprank.llm.quality import quality_scores
 from grouprank.llm.simhash import near_duplicates
 from grouprank.llm.substrings import remove_repeats
 from grouprank.llm.tables import held_out, table
+from grouprank.llm.whitening import whitened_components
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -82,3 +84,14 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_articles(table(spark, data_dir, "pages"))
+
+
+def source_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary departs from other sources of its language, and in which terms."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the four leading principal components, each scaled to variance 1."""
+    found = whitened_components(table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
