@@ -26,6 +26,7 @@ LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
 SLOTS = 1 << 25  # bits of the bitmap of frequent prefixes
 BLOCK_BYTES = 8 << 20  # text handled at once; a longer text is a block of its own
+PARTS = 16  # tasks that share the terms of a language when sources are compared
 CELLS = 1 << 21  # values of the term by source matrix handled at once
 
 # A-Z in lower case, a-z and all bytes of non-ASCII characters; 0 where no term is.
@@ -271,6 +272,8 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     listed = groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "absent"))).alias("listed"))
     by_term = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("place", "share")).alias("found")).join(listed, "lang")
     sums = by_term.select("lang", "listed.absent", F.col("found.place").alias("places"), F.col("found.share").alias("shares"))
+    # A fixed number of parts a language: each adds up its terms before their sums are shuffled.
+    sums = sums.withColumn("part", F.xxhash64("places", "shares") % PARTS).repartition("lang", "part").sortWithinPartitions("lang").drop("part")
     sums = sums.mapInArrow(_distances, "lang string, place long, sums array<long>")
     sums = sums.select("lang", "place", F.posexplode("sums").alias("other", "value"))
     sums = sums.groupBy("lang", "place", "other").agg(F.sum("value").alias("value"))
