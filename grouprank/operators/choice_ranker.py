@@ -1,49 +1,48 @@
 """A ranker of offers within sessions, learned from the offers that travellers chose.
 
 Features compare an offer with the others of its session (price and duration
-ranks, gaps to the cheapest and quickest) or describe it alone. A random forest
-predicts the chance of being chosen; each session weighs the same in the fit
-however many offers it lists. Trees are trained by Spark over the whole table.
+ranks, gaps to the cheapest and quickest) or describe it alone. What is learned
+from train offers is a ``PipelineModel``, so a saved ranker scores new sessions
+without them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark import keyword_only
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouprank import presets as P
+from grouprank.operators import encode, windows
 from grouprank.operators import features as FT
-from grouprank.operators import windows
+from grouprank.operators.choice_weights import choice_features, fit_choice_weights
+from grouprank.operators.lambdarank import LambdaRanker, split_gains
 from grouprank.operators.schema import validate_required
 from grouprank.session import cut_lineage
 
-WEIGHT = "session_weight"
-
-
-@dataclass(frozen=True)
-class ForestParams:
-    trees: int = 60
-    depth: int = 7
-    smallest_leaf: int = 8
-    seed: int = 42
+OWN = [
+    "price_per_tax", "total_fees", "fee_rate", "baggage_total", "avg_cabin_class", "total_segments", "is_one_way", "both_direct",
+    "is_direct_leg0", "is_compliant", "ff_matches_carrier", "is_major_carrier", "total_duration", "departure_hour",
+]
+COMPARED = [f"{name}_{how}" for name in ("price", "duration", "fees") for how in ("pct_rank", "over_least")] + ["price_rank", "group_size"]
+# What the choice model weighs, and what it takes for a missing value: a prohibitive price, a long trip.
+WEIGHED = {"log_price": 20.0, "hours": 10.0, "direct": 0.0, "compliant": 0.0, "baggage": 0.0}
+CARRIER, CARRIERS = "carrier", 30  # the most frequent carriers are told apart, all others count as one
+CARRIER_INDEX, UTILITY, CORRECTION, VALIDATION = "carrier_index", "utility", "correction", "validation"
+FEATURES = [*OWN, *COMPARED, UTILITY, CARRIER_INDEX]
+LEARNED_COLUMNS = [UTILITY, CARRIER_INDEX, "features", CORRECTION]  # what a ranker adds beside the score
 
 
 def _own(columns: dict[str, str]) -> dict[str, Column]:
     """What an offer is without its session."""
-    wanted = (
-        "price_per_tax", "total_fees", "fee_rate", "baggage_total", "avg_cabin_class", "total_segments", "is_one_way",
-        "both_direct", "is_direct_leg0", "is_compliant", "ff_matches_carrier", "is_major_carrier", "total_duration",
-    )
     blocks = FT.merge(*(block(columns) for block in (
         FT.price_features, FT.fee_features, FT.baggage_total, FT.row_mean, FT.segment_counts, FT.trip_shape, FT.direct_flags,
         FT.policy_flag, FT.loyalty_match, FT.membership_flags, FT.duration_totals,
     )))
-    hour = F.substring("legs0_departureAt", 12, 2).try_cast("double")
-    return {name: blocks[name] for name in wanted} | {"departure_hour": hour}
+    blocks["departure_hour"] = F.substring("legs0_departureAt", 12, 2).try_cast("double")
+    return {name: blocks[name] for name in OWN}
 
 
 def _compared() -> dict[str, Column]:
@@ -58,38 +57,62 @@ def _compared() -> dict[str, Column]:
     return out
 
 
-def ranker_features(offers: DataFrame) -> tuple[DataFrame, list[str]]:
-    """``Id``, session, label if present, fit weight and the features; and the features' names.
+def ranker_features(offers: DataFrame) -> DataFrame:
+    """``Id``, session, label if present and all that a ranker reads, from the offers of whole sessions.
 
-    ``offers`` has one row per offer. Missing and non-finite values become -1.
+    ``offers`` has one row per offer. Missing and non-finite values become -1,
+    but stay null in the columns of the choice model.
     """
     validate_required(offers)
-    own = _own(dict(offers.dtypes))
     keys = [P.ID, P.GROUP] + [P.LABEL] * (P.LABEL in offers.columns)
     price = F.when(F.abs(F.col("totalPrice")) < float("inf"), F.col("totalPrice")).alias("totalPrice")
-    table = offers.select(*keys, price, *[value.alias(name) for name, value in own.items()])
-    compared = _compared()
-    names = [*own, *compared]
-    table = table.repartition(P.GROUP).withColumns(compared)
-    finite = [F.when(F.abs(F.col(n).cast("double")) < float("inf"), F.col(n).cast("double")).otherwise(-1.0).alias(n) for n in names]
-    return table.select(*keys, (1 / F.col("group_size")).alias(WEIGHT), *finite), names
+    own = [value.alias(name) for name, value in _own(dict(offers.dtypes)).items()]
+    weighed = [value.alias(name) for name, value in choice_features().items()]
+    table = offers.select(*keys, F.col(P.OUTBOUND_CARRIER).alias(CARRIER), price, *own, *weighed)
+    table = table.repartition(P.GROUP).withColumns(_compared())
+    finite = [F.when(F.abs(F.col(n).cast("double")) < float("inf"), F.col(n).cast("double")).otherwise(-1.0).alias(n) for n in OWN + COMPARED]
+    return table.select(*keys, CARRIER, *WEIGHED, *finite)
 
 
-def assembled(offers: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The features as one vector column, written once so that every fit reads a finished table."""
-    table, names = ranker_features(offers)
-    table = VectorAssembler(inputCols=names, outputCol="features").transform(table)
-    return cut_lineage(table.drop(*names)), names
+def prepared(offers: DataFrame) -> DataFrame:
+    """The features, written once so that every fit reads a finished table."""
+    return cut_lineage(ranker_features(offers))
 
 
-def fit(table: DataFrame, params: ForestParams = ForestParams()) -> RandomForestRegressionModel:
-    forest = RandomForestRegressor(
-        featuresCol="features", labelCol=P.LABEL, weightCol=WEIGHT, predictionCol="score", numTrees=params.trees,
-        maxDepth=params.depth, minInstancesPerNode=params.smallest_leaf, featureSubsetStrategy="onethird", seed=params.seed,
-    )
-    return forest.fit(table.withColumn(P.LABEL, F.col(P.LABEL).cast("double")))
+class OfferRanker(LambdaRanker):
+    """Learns to rank offers from ``ranker_features``.
 
+    A conditional logit model of what travellers weigh gives the first score,
+    which boosted trees correct. The result is a ``PipelineModel`` of Spark's own
+    stages: it saves and loads with all that was learned, and needs nothing but
+    the features of the offers to score. An eighth of the sessions decides when
+    to stop.
+    """
 
-def score(model: RandomForestRegressionModel, table: DataFrame, out: str = "score") -> DataFrame:
-    """``table`` with the model's score for each row."""
-    return model.setPredictionCol(out).transform(table)
+    @keyword_only
+    def __init__(self, *, rounds=8, patience=3, trees=10, rate=0.1, depth=5, smallestLeaf=20, seed=42):
+        kwargs = self._input_kwargs
+        super().__init__(baseCol=UTILITY, validationCol=VALIDATION, predictionCol=CORRECTION, bins=CARRIERS + 2)
+        self._setDefault(rounds=8, patience=3, trees=10, rate=0.1, depth=5, smallestLeaf=20)
+        self._set(**kwargs)
+
+    def fit_with_history(self, dataset: DataFrame) -> tuple[PipelineModel, list[float]]:
+        weights = fit_choice_weights(dataset, list(WEIGHED))
+        terms = " + ".join(f"coalesce({name}, {WEIGHED[name]}D) * {weight!r}D" for name, weight in weights.items())
+        carriers = encode.top_categories(encode.value_counts(dataset, CARRIER), CARRIERS)
+        labels = [row["airport"] for row in carriers.collect()] or [P.TEXT_MISSING]
+        indexer = StringIndexerModel.from_labels(labels, inputCol=CARRIER, outputCol=CARRIER_INDEX, handleInvalid="keep")
+        stages = [
+            SQLTransformer(statement=f"SELECT *, {terms} AS {UTILITY} FROM __THIS__"),
+            indexer,
+            VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        ]
+        table = PipelineModel(stages).transform(dataset).withColumn(VALIDATION, F.pmod(F.xxhash64(P.GROUP), F.lit(8)) == 0)
+        trees, history = super().fit_with_history(table)
+        total = SQLTransformer(statement=f"SELECT *, {UTILITY} + {CORRECTION} AS score FROM __THIS__")
+        return PipelineModel([*stages, trees, total]), history
+
+
+def feature_gains(model: PipelineModel) -> dict[str, float]:
+    """Total loss reduction of all splits on each feature."""
+    return dict(zip(FEATURES, split_gains(model.stages[-2])))

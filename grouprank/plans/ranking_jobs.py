@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grouprank import presets as P
 from grouprank.operators import choice_ranker as ranker
 from grouprank.operators import metrics, windows
+from grouprank.operators.lambdarank import HitRateEvaluator
 from grouprank.operators.sampling import assign_folds, holdout_by_key_suffix, sample_groups
 from grouprank.operators.schema import validate_required
 from grouprank.plans import common
 from grouprank.plans.reports import RANKED_MODEL
-from grouprank.session import cut_lineage, output_dir
+from grouprank.session import cut_lineage, output_dir, run_dir
 from grouprank.sources import (
     model_scores,
     read_ranking_csv,
@@ -61,46 +65,69 @@ def train_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The holdout is the sessions whose key ends in 0, 1 or 2; its labels are never read.
     """
-    table, _ = ranker.assembled(common.train(spark, data_dir))
-    model = ranker.fit(table.where(~holdout_by_key_suffix()))
-    return ranker.score(model, table.where(holdout_by_key_suffix())).select(P.ID, P.GROUP, "score")
+    table = ranker.prepared(common.train(spark, data_dir))
+    model = ranker.OfferRanker().fit(table.where(~holdout_by_key_suffix()))
+    return model.transform(table.where(holdout_by_key_suffix())).select(P.ID, P.GROUP, "score")
+
+
+def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``round, hit_rate, kept``: validation HitRate@3 after each round, until 50 rounds bring nothing better.
+
+    The model keeps the rounds up to the best one.
+    """
+    table = ranker.prepared(common.train(spark, data_dir))
+    learner = ranker.OfferRanker(rounds=200, patience=50, trees=1, depth=4)
+    model, history = learner.fit_with_history(table)
+    kept = len(model.stages[-2].trees)
+    return spark.createDataFrame([(n, rate, n <= kept) for n, rate in enumerate(history, 1)], "round int, hit_rate double, kept boolean")
 
 
 @dataclass
 class CrossValidation:
     """Fold models with the table they learned from; ``scored`` has each offer's score by the model that did not see it."""
 
-    models: list[RandomForestRegressionModel]
+    models: list[PipelineModel]
     scored: DataFrame
-    features: list[str]
 
 
-def cross_validate(offers: DataFrame) -> CrossValidation:
-    """One model per fold, learned from the other folds; a session is in one fold."""
-    table, features = ranker.assembled(offers)
-    folds = assign_folds(table)
-    table = cut_lineage(table.join(folds, P.GROUP))
-    models = [ranker.fit(table.where(F.col("fold") != fold)) for fold in range(P.N_FOLDS)]
-    scored = [ranker.score(model, table.where(F.col("fold") == fold)) for fold, model in enumerate(models)]
-    return CrossValidation(models, reduce(DataFrame.unionByName, scored).drop("features"), features)
+def in_folds(offers: DataFrame) -> DataFrame:
+    """Ranker features with ``fold``; a session is in one fold."""
+    table = ranker.prepared(offers)
+    return cut_lineage(table.join(assign_folds(table), P.GROUP))
+
+
+def cross_validate(offers: DataFrame, learner: ranker.OfferRanker | None = None) -> CrossValidation:
+    """One model per fold, learned from the other folds, all at the same time."""
+    table, learner = in_folds(offers), learner or ranker.OfferRanker()
+    fit = inheritable_thread_target(table.sparkSession)(lambda fold: learner.fit(table.where(F.col("fold") != fold)))
+    with ThreadPool(P.N_FOLDS) as pool:
+        models = pool.map(fit, range(P.N_FOLDS))
+    scored = [model.transform(table.where(F.col("fold") == fold)) for fold, model in enumerate(models)]
+    keys = [P.ID, P.GROUP, P.LABEL, "fold", "score"]
+    return CrossValidation(models, reduce(DataFrame.unionByName, [rows.select(keys) for rows in scored]))
 
 
 def fold_report(scored: DataFrame) -> DataFrame:
-    """``split, eligible_sessions, hit_rate``: HitRate@3 of each fold, their mean and the pooled value."""
-    folds = cut_lineage(metrics.hit_rate_from_scores(scored, by=["fold"]))
+    """``split, eligible_sessions, hit_rate``: HitRate@3 of each fold, their mean and the pooled value.
+
+    All folds are listed; a fold without eligible sessions has a rate of 0.
+    """
+    found = metrics.hit_rate_from_scores(scored, by=["fold"])
+    folds = cut_lineage(scored.sparkSession.range(P.N_FOLDS).withColumnRenamed("id", "fold").join(found, "fold", "left").fillna(0))
     each = folds.select(F.concat(F.lit("fold_"), F.col("fold") + 1).alias("split"), "eligible_sessions", "hit_rate")
-    total, hits = F.coalesce(F.sum("eligible_sessions"), F.lit(0)), F.sum("hits")
+    total, hits = F.sum("eligible_sessions"), F.sum("hits")
     mean = folds.agg(F.lit("mean").alias("split"), total.alias("eligible_sessions"), F.avg("hit_rate").alias("hit_rate"))
-    pooled = folds.agg(F.lit("pooled").alias("split"), total.alias("eligible_sessions"), F.try_divide(hits, total).alias("hit_rate"))
+    rate = F.coalesce(F.try_divide(hits, total), F.lit(0.0))
+    pooled = folds.agg(F.lit("pooled").alias("split"), total.alias("eligible_sessions"), rate.alias("hit_rate"))
     return each.unionByName(mean).unionByName(pooled)
 
 
-def ensemble_scores(models: list[RandomForestRegressionModel], offers: DataFrame) -> DataFrame:
+def ensemble_scores(models: list[PipelineModel], offers: DataFrame) -> DataFrame:
     """``Id, ranker_id, score``: the mean of the fold models' scores."""
-    table, _ = ranker.assembled(offers)
+    table = ranker.prepared(offers)
     names = [f"score_{fold}" for fold in range(len(models))]
     for name, model in zip(names, models):
-        table = ranker.score(model, table, name)
+        table = model.transform(table).withColumnRenamed("score", name).drop(*ranker.LEARNED_COLUMNS)
     return table.select(P.ID, P.GROUP, (sum(map(F.col, names)) / len(names)).alias("score"))
 
 
@@ -122,24 +149,54 @@ def fold_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's share of the loss reduction of all splits, per fold model and on average."""
-    cv = cross_validate(common.train(spark, data_dir))
-    gains = [model.featureImportances.toArray().tolist() for model in cv.models]
-    rows = [(name, *each, sum(each) / len(each)) for name, *each in zip(cv.features, *gains)]
+    """Total loss reduction of all splits on each feature, per fold model and on average."""
+    gains = [ranker.feature_gains(model) for model in cross_validate(common.train(spark, data_dir)).models]
+    rows = [(name, *(each[name] for each in gains), sum(each[name] for each in gains) / len(gains)) for name in ranker.FEATURES]
     folds = ", ".join(f"fold_{fold + 1} double" for fold in range(len(gains)))
     return spark.createDataFrame(rows, f"feature string, {folds}, average double")
 
 
 def cross_validate_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per fold: the held-out HitRate@3, the mean score of test offers and the features' importances."""
+    """Per fold: the held-out HitRate@3, the mean score of test offers and the total split gain of each feature."""
     cv = cross_validate(common.train(spark, data_dir))
-    test, _ = ranker.assembled(common.test(spark, data_dir))
-    rows = []
-    for fold, model in enumerate(cv.models):
-        mean = ranker.score(model, test).agg(F.avg("score")).first()[0]
-        rows.append((fold, mean, dict(zip(cv.features, model.featureImportances.toArray().tolist()))))
+    test = ranker.prepared(common.test(spark, data_dir))
+    rows = [(fold, model.transform(test).agg(F.avg("score")).first()[0], ranker.feature_gains(model)) for fold, model in enumerate(cv.models)]
     details = spark.createDataFrame(rows, "fold int, mean_test_score double, importance map<string,double>")
-    return metrics.hit_rate_from_scores(cv.scored, by=["fold"]).drop("hits").join(details, "fold")
+    return details.join(metrics.hit_rate_from_scores(cv.scored, by=["fold"]).drop("hits"), "fold", "left").fillna(0, ["eligible_sessions", "hit_rate"])
+
+
+def tune_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings of the ranker by HitRate@3 over the same five folds; a ranker of the best one is saved.
+
+    The ranker of the best setting learns from all train sessions.
+    """
+    table, learner, evaluator = in_folds(common.train(spark, data_dir)), ranker.OfferRanker(), HitRateEvaluator()
+    settings = [{learner.rounds: rounds, learner.depth: depth} for rounds, depth in ((1, 4), (4, 3), (4, 6))]
+    search = CrossValidator(
+        estimator=learner, estimatorParamMaps=settings, evaluator=evaluator, numFolds=P.N_FOLDS, foldCol="fold", parallelism=len(settings),
+        collectSubModels=True,
+    )
+    found = search.fit(table)
+    found.bestModel.write().save(run_dir(spark, "tuned-ranker"))
+    best = max(range(len(settings)), key=lambda n: (found.avgMetrics[n], -n))
+    rows = []
+    for n, setting in enumerate(settings):
+        scored = [models[n].transform(table.where(F.col("fold") == fold)).select(P.ID, P.GROUP, P.LABEL, "fold", "score") for fold, models in enumerate(found.subModels)]
+        counts = {row["fold"]: row for row in evaluator.counts(reduce(DataFrame.unionByName, scored), by=["fold"]).collect()}
+        rates = [counts[fold]["hit_rate"] for fold in range(P.N_FOLDS)]
+        totals = [sum(row[name] for row in counts.values()) for name in ("eligible_sessions", "hits")]
+        name = ", ".join(f"{param.name}={value}" for param, value in setting.items())
+        rows.append((name, *rates, sum(rates) / len(rates), *totals, n == best))
+    folds = ", ".join(f"fold_{fold + 1} double" for fold in range(P.N_FOLDS))
+    return spark.createDataFrame(rows, f"setting string, {folds}, mean_hit_rate double, eligible_sessions long, hits long, best boolean")
+
+
+def rank_with_saved_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test offers scored and ranked by a ranker that was saved with all it learned, and loaded again."""
+    path = run_dir(spark, "saved-ranker")
+    ranker.OfferRanker().fit(ranker.prepared(common.train(spark, data_dir))).write().save(path)
+    scored = PipelineModel.load(path).transform(ranker.ranker_features(common.test(spark, data_dir)))
+    return scored.select(P.ID, P.GROUP, "score", windows.rank_by_score_expr("score").alias("rank"))
 
 
 def rank_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,12 +205,12 @@ def rank_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     Five fold models score the offers; the ranking is written as Parquet and
     CSV, and the fold report beside them. Returns the Parquet rows.
     """
+    for name in (common.TRAIN, common.TEST):
+        validate_required(common.read_table(spark, data_dir, name))
     template = common.read_table(spark, data_dir, common.TEMPLATE).select(P.ID, P.GROUP)
-    test = common.test(spark, data_dir)
-    validate_required(test)
     cv = cross_validate(sample_groups(common.train(spark, data_dir)))
     fold_report(cv.scored).write.mode("overwrite").parquet(output_dir(spark, "rank-offers-report"))
-    scores = template.join(ensemble_scores(cv.models, test).select(P.ID, "score"), P.ID, "left")
+    scores = template.join(ensemble_scores(cv.models, common.test(spark, data_dir)).select(P.ID, "score"), P.ID, "left")
     ranks = scores.select(P.ID, P.GROUP, windows.rank_by_score_expr("score").alias(P.LABEL))
     path = output_dir(spark, "rank-offers-parquet")
     _write_parquet(ranks, path)
