@@ -8,13 +8,16 @@ they turn out small, else the join shuffles and skewed keys are split.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouprank import presets as P
 from grouprank.operators.sampling import global_index
+from grouprank.session import cut_lineage
 
 
 def value_counts(train: DataFrame, column: str, out: str = "n") -> DataFrame:
@@ -138,6 +141,11 @@ def _as_text(df: DataFrame, c: str) -> Column:
     return F.col(c).cast("string")
 
 
+def is_frequency_column(name: str) -> bool:
+    """Airports and carriers are encoded by frequency whatever their number of values."""
+    return name.endswith("_iata") or "Carrier_code" in name
+
+
 def encoding_methods(
     train: DataFrame,
     columns: Sequence[str],
@@ -149,9 +157,49 @@ def encoding_methods(
     By default a column is listed when its name ends in ``_iata`` or contains
     ``Carrier_code``.
     """
-    listed = list(high_card_columns) if high_card_columns is not None else [
-        c for c in columns if c.endswith("_iata") or "Carrier_code" in c
-    ]
+    listed = list(high_card_columns) if high_card_columns is not None else [c for c in columns if is_frequency_column(c)]
     counts = distinct_counts(train, columns)
     method = F.when(F.col("column").isin(listed) | (F.col("train_distinct") > threshold), "frequency").otherwise("label")
     return counts.withColumn("method", method)
+
+
+@dataclass(frozen=True)
+class TextEncoder:
+    """Codes of several text features, learned on train offers.
+
+    ``codes`` is one dictionary of all features, ``column, value, code``;
+    ``defaults`` has each feature's code for null and unknown values. A listed or
+    high-cardinality feature gets ``ln(1 + n)`` of its value's train count, where
+    null and unseen count as 1. Other features get 0, 1, 2, ... in the order in
+    which the values first appear by key, train values before those only in
+    test, and -1 for null. Test offers never change the code of a train value.
+    """
+
+    codes: DataFrame
+    defaults: dict[str, float]
+
+    @classmethod
+    def fit(cls, train: DataFrame, columns: Sequence[str], test: DataFrame | None = None, key: str = P.ID) -> TextEncoder:
+        def values(df: DataFrame, test_side: bool) -> DataFrame:
+            pairs = F.array(*[F.struct(F.lit(c).alias("column"), _as_text(df, c).alias("value")) for c in columns])
+            return df.select(F.lit(test_side).alias("test"), F.col(key).alias("key"), F.inline(pairs)).where("value is not null")
+
+        found = values(train, False) if test is None else values(train, False).unionByName(values(test, True))
+        found = cut_lineage(found.groupBy("column", "value").agg(
+            F.count_if(~F.col("test")).alias("n"), F.min(F.struct("test", "key")).alias("first"),
+        ))
+        known = {row["column"]: row["n"] for row in found.where("n > 0").groupBy("column").agg(F.count("*").alias("n")).collect()}
+        counted = [c for c in columns if is_frequency_column(c) or known.get(c, 0) > P.HIGH_CARDINALITY_DISTINCT]
+        by_count = found.where(F.col("column").isin(counted)).select("column", "value", F.log1p(F.greatest("n", F.lit(1))).alias("code"))
+        placed = global_index(found.where(~F.col("column").isin(counted)), [F.asc("column"), F.asc("first")], "place")
+        starts = placed.groupBy("column").agg(F.min("place").alias("start"))
+        by_place = placed.join(starts, "column").select("column", "value", (F.col("place") - F.col("start")).cast("double").alias("code"))
+        return cls(cut_lineage(by_count.unionByName(by_place)), {c: math.log(2) if c in counted else -1.0 for c in columns})
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """``df`` with each feature's code in place of its value; small dictionaries are broadcast, so rows stay where they are."""
+        for name, default in self.defaults.items():
+            codes = self.codes.where(F.col("column") == name).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+            joined = df.join(codes, _as_text(df, name) == F.col("_value"), "left")
+            df = joined.withColumn(name, F.coalesce("_code", F.lit(default))).drop("_value", "_code")
+        return df

@@ -144,3 +144,35 @@ def _distinct_sql(c: str) -> str:
 
 
 ENCODE_CATEGORICALS_SQL = f"WITH {O} " + " UNION ALL ".join(_distinct_sql(c) for c in ENCODING_CANDIDATES)
+
+
+TEXT_FEATURES = [*P.SEGMENT_TEXT_COLUMNS, P.LOYALTY_COLUMN, "sex", "isVip", "nationality"]
+
+
+def encode_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All text features of train and test offers as numbers, with codes shared by both tables."""
+    train, test = _both_sides(spark, data_dir, TEXT_FEATURES)
+    encoder = encode.TextEncoder.fit(train, TEXT_FEATURES, test)
+    both = train.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))
+    return encoder.transform(both).select(P.ID, "side", *TEXT_FEATURES)
+
+
+def _codes_sql(column: str) -> str:
+    """One row per value with its code; a frequency column has no label codes."""
+    counted = "true" if encode.is_frequency_column(column) else f"(SELECT count(*) FROM v_{column} WHERE n > 0) > {P.HIGH_CARDINALITY_DISTINCT}"
+    return f"""
+v_{column} AS (SELECT {column} AS v, count(*) FILTER (side = 'train') AS n, min(Id) FILTER (side = 'train') AS a, min(Id) FILTER (side = 'test') AS b
+               FROM x WHERE {column} IS NOT NULL GROUP BY 1),
+m_{column} AS (SELECT {counted} AS counted),
+c_{column} AS (SELECT v, CASE WHEN counted THEN ln(1 + greatest(n, 1)) ELSE row_number() OVER (ORDER BY a NULLS LAST, b) - 1 END AS code
+               FROM v_{column}, m_{column})"""
+
+
+_TEXT_COLUMNS = ", ".join(TEXT_FEATURES)
+ENCODE_TEXT_FEATURES_SQL = f"""
+WITH {O}, x AS (SELECT Id, 'train' AS side, {_TEXT_COLUMNS} FROM o UNION ALL SELECT Id, 'test', {_TEXT_COLUMNS} FROM test_offers),
+{", ".join(map(_codes_sql, TEXT_FEATURES))}
+SELECT x.Id, x.side, {", ".join(
+    f"CAST(coalesce(c_{c}.code, CASE WHEN m_{c}.counted THEN ln(2) ELSE -1 END) AS DOUBLE) AS {c}" for c in TEXT_FEATURES)}
+FROM x {" ".join(f"CROSS JOIN m_{c} LEFT JOIN c_{c} ON c_{c}.v = x.{c}" for c in TEXT_FEATURES)}
+"""

@@ -7,6 +7,9 @@ results in DuckDB SQL over views named like the tables; tests compare both.
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,6 +139,51 @@ FROM m LEFT JOIN c USING (model)
 """
 
 
+CHEAPEST_FIRST = "cheapest_first"
+
+
+def even_split_chance(a: int, b: int) -> float:
+    """The chance that ``a + b`` tosses of a fair coin split at least as unevenly, in either direction."""
+    n, k = a + b, min(a, b)
+    if a == b:
+        return 1.0
+    term = math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) - n * math.log(2))
+    total = 0.0
+    while k >= 0 and term > total * 1e-18:
+        total += term
+        term *= k / (n - k + 1)
+        k -= 1
+    return min(1.0, 2 * total)
+
+
+def compare_rankers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of rankings of the train sessions: where one hits and the other misses, and whether chance explains it.
+
+    The rankings are those of every model that scores train offers, and cheapest
+    first. Only counts per pair of rankings reach the driver.
+    """
+    offers = common.train(spark, data_dir).select(P.ID, P.GROUP, P.LABEL, F.nanvl("totalPrice", F.lit(None)).alias("price"))
+    scores = read_table(spark, data_dir, common.SCORES).select(P.ID, "model", F.nanvl("score", F.lit(None)).alias("score"))
+    scores = scores.dropDuplicates([P.ID, "model"])
+    models = sorted(r[0] for r in scores.join(offers.select(P.ID), P.ID, "left_semi").select("model").distinct().collect())
+    named = offers.withColumn("model", F.explode(F.array(*map(F.lit, [*models, CHEAPEST_FIRST]))))
+    scored = named.join(scores, [P.ID, "model"], "left")
+    scored = scored.withColumn("score", F.when(F.col("model") == CHEAPEST_FIRST, -F.col("price")).otherwise(F.col("score")))
+    hits = metrics.hit_rate_from_scores(scored, by=["model", P.GROUP]).where("eligible_sessions = 1").select(P.GROUP, "model", (F.col("hits") == 1).alias("hit"))
+    pairs = hits.select(P.GROUP, F.col("model").alias("a"), F.col("hit").alias("hit_a")).join(hits, P.GROUP).where("a < model")
+    counts = {(r["a"], r["model"]): r for r in pairs.groupBy("a", "model").agg(
+        F.count_if(F.expr("hit_a and hit")).alias("both"), F.count_if(F.expr("hit_a and not hit")).alias("only_a"),
+        F.count_if(F.expr("hit and not hit_a")).alias("only_b"), F.count_if(F.expr("not hit and not hit_a")).alias("neither"),
+    ).collect()}
+    rows = []
+    for pair in combinations(sorted([*models, CHEAPEST_FIRST]), 2):
+        found = counts[pair][2:] if pair in counts else (0, 0, 0, 0)
+        rows.append((*pair, *found, even_split_chance(found[1], found[2])))
+    return spark.createDataFrame(
+        rows, "ranking_a string, ranking_b string, both_hit long, only_a long, only_b long, neither long, p_value double"
+    )
+
+
 def cheapest_first_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """HitRate@3 of ranking each train session cheapest first (NULL prices last, ties by Id)."""
     offers = common.train_sessions(spark, data_dir).select(P.ID, P.GROUP, P.LABEL, "totalPrice")

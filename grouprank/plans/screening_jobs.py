@@ -124,6 +124,15 @@ def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.clean_features(common.train(spark, data_dir), SCREEN, 1, 0.99)
 
 
+def clean_offer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test offers with the numeric features and missing flags that are worth keeping, the same for both."""
+    train, test = (table.select(P.ID, *P.NUMERIC_SCREEN_COLUMNS) for table in (common.train(spark, data_dir), common.test(spark, data_dir)))
+    cleaner = selection.ColumnCleaner.fit(train, P.NUMERIC_SCREEN_COLUMNS)
+    both = train.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))
+    kept, features = F.array(*map(F.lit, cleaner.kept)), F.array(*cleaner.kept)
+    return cleaner.transform(both).select(P.ID, "side", kept.cast("array<string>").alias("kept"), features.cast("array<double>").alias("features"))
+
+
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog distinct-value estimates of every train column, from one scan."""
     return selection.approx_distinct_values(common.train_raw(spark, data_dir))

@@ -14,7 +14,7 @@ CASES = [
     (reports, "check_submission_coverage"), (reports, "validate_required_columns"),
     (encoding_jobs, "frequency_encode"), (encoding_jobs, "category_count"), (encoding_jobs, "top_categories"),
     (encoding_jobs, "top_category_flag"), (encoding_jobs, "category_union"), (encoding_jobs, "label_encode"),
-    (encoding_jobs, "encode_categoricals"),
+    (encoding_jobs, "encode_categoricals"), (encoding_jobs, "encode_text_features"),
     (screening_jobs, "drop_low_cardinality"), (screening_jobs, "correlation_matrix"),
     (screening_jobs, "drop_correlated"), (screening_jobs, "profile_columns"),
     (screening_jobs, "drop_correlated_pair"), (screening_jobs, "clean_features"),
