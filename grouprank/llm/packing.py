@@ -11,8 +11,9 @@ slot that its number among the pieces of its length names.
 
 from __future__ import annotations
 
+import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from grouprank.llm.tables import stored, texts
 
 CACHED_WORDS = 1_500_000
+BLOCK_BYTES = 4 << 20  # texts whose new words are encoded together
 
 
 def _kinds() -> bytes:
@@ -60,6 +62,8 @@ class WordTokens:
     """
 
     def __init__(self, tokenizer_file: str):
+        # Spark runs one worker a core; threads for a few words each would only wait for one another.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -93,18 +97,29 @@ class WordTokens:
             text = text.replace(b", ", b" , ").replace(b". ", b" . ").replace(b".\n", b" . ")
         return text.split()
 
-    def encode(self, text: bytes) -> np.ndarray:
-        if len(self.numbers) > CACHED_WORDS:
-            self.clear()
-        words = self._words(text)
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+    def encode_all(self, found: Iterable[bytes]) -> Iterator[np.ndarray]:
+        """The ids of each text. New words are encoded together, once for each block of texts."""
+        numbers, size = [], 0
+        for text in found:
+            words = self._words(text)
+            numbers.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
+            size += len(text)
+            if size > BLOCK_BYTES:
+                yield from self._ids(numbers)
+                numbers, size = [], 0
+        yield from self._ids(numbers)
+
+    def _ids(self, texts_numbers: list[np.ndarray]) -> Iterator[np.ndarray]:
         if self.numbers.new:
             self._add(self.numbers.new)
             self.numbers.new = []
-        size = self.size[numbers]
-        ends = np.cumsum(size)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.flat[np.repeat(self.start[numbers] - ends + size, size) + np.arange(total)]
+        for numbers in texts_numbers:
+            size = self.size[numbers]
+            ends = np.cumsum(size)
+            total = int(ends[-1]) if len(ends) else 0
+            yield self.flat[np.repeat(self.start[numbers] - ends + size, size) + np.arange(total)]
+        if len(self.numbers) > CACHED_WORDS:
+            self.clear()
 
 
 _worker: dict[str, WordTokens] = {}
@@ -128,8 +143,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
         words = word_tokens(tokenizer_file)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("id").to_pylist(), texts(batch, "text")):
-                ids = np.append(words.encode(text), np.uint32(end_id)).astype("<u4")
+            for doc_id, found in zip(batch.column("id").to_pylist(), words.encode_all(texts(batch, "text"))):
+                ids = np.append(found, np.uint32(end_id)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
