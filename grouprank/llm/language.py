@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BINS = 1 << 14
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 BATCH = 256
 BLOCK = 1 << 20
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def ngram_set(text: str) -> np.ndarray:
     """0/1 over the hashed n-grams of the lower-cased text, marked at word ends by single spaces."""
     present = np.zeros(BINS, np.uint8)
@@ -51,7 +54,7 @@ def _sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str, per_lang
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang"))
     source = source.where("lang is not null and id is not null")
     share = max(1, per_language * languages // max(languages, source.select("lang").distinct().count()))
-    chosen = source.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= share).select("id")
+    chosen = source.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= share).select("id").distinct()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,7 +62,8 @@ def _sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str, per_lang
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary()), batch.column("lang")], ["id", "bits", "lang"])
 
     packed = source.withColumn("id", F.col("id").cast("long")).join(F.broadcast(chosen), "id").select("id", "text", "lang")
-    rows = sorted(packed.mapInArrow(pack, "id long, bits binary, lang string").collect(), key=lambda r: (hash_order(r.id), r.lang))
+    sets = packed.mapInArrow(pack, "id long, bits binary, lang string").groupBy("id", "lang").agg(F.min("bits").alias("bits"))  # copies count once
+    rows = sorted(sets.collect(), key=lambda r: (hash_order(r.id), r.lang))
     if not rows:
         return np.zeros((0, BINS), np.float32), []
     return np.array([np.unpackbits(np.frombuffer(r.bits, np.uint8)) for r in rows], np.float32), [r.lang for r in rows]
@@ -109,7 +113,7 @@ def identify_languages(
             for start in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(start, BATCH)
                 found = [text.as_py() or "" for text in batch.column("text")]
-                lettered = np.array([bool(names and LETTER.search(text)) for text in found])
+                lettered = np.array([bool(names) and has_letter(text) for text in found])
                 best, score = np.zeros(len(found), int), np.zeros(len(found))
                 if lettered.any():
                     sets = np.array([ngram_set(text) for text, ok in zip(found, lettered) if ok], np.float32)

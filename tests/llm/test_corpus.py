@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grouprank.llm.articles import extract_articles
 from grouprank.llm.exact import exact_duplicates, normalise
-from grouprank.llm.language import identify_languages
+from grouprank.llm.language import has_letter, identify_languages
 from grouprank.llm.lines import duplicate_lines
 from grouprank.llm.mixing import mix_sources
 from grouprank.llm.neighbours import nearest_neighbours
@@ -56,6 +56,11 @@ def test_white_space_at_the_ends_becomes_one_space():
         assert normalise(text.encode()).decode() == re.sub(r"[ \t-\r]+", " ", text)
 
 
+def test_fractions_and_roman_numerals_are_no_letters():
+    assert not any(map(has_letter, ("", "½ ²", "Ⅷ", "3_4.")))
+    assert has_letter("½ é") and has_letter("日")
+
+
 def test_near_duplicates(docs, empty):
     prints = {10 * n: fingerprint((text or "").encode()) for n, text in enumerate(TEXTS)}
     found = {r.doc_id: r for r in near_duplicates(docs).collect()}
