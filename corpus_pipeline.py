@@ -22,14 +22,16 @@ from grouprank.llm.tables import held_out, numbered, stored, table
 ROW = "_row"
 
 
-def _without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+def _without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     return docs.join(dropped.select(key), key, "left_anti").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier accepts; it learns from labels outside the held-out fifth."""
-    labels = table(spark, data_dir, "labels").where(~held_out("doc_id"))
-    return _without(docs, quality_scores(docs, labels).where("predicted = 0"))
+    rows = numbered(docs, "doc_id", ROW)
+    labels = table(spark, data_dir, "labels").where(~held_out("doc_id")).select(F.col("doc_id").alias("_labelled"), "quality")
+    known = rows.select("doc_id", ROW).join(labels, F.col("doc_id") == F.col("_labelled")).select(ROW, "quality")
+    return _without(rows, quality_scores(rows, known, ROW).where("predicted = 0"), ROW).drop(ROW)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
