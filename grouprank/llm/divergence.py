@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from grouprank.llm.tables import stored
 LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
 SLOTS = 1 << 25  # bits of the bitmap of frequent prefixes
-BLOCK_BYTES = 8 << 20  # text handled at once; a longer text is a block of its own
+BLOCK_BYTES = 4 << 20  # text handled at once; a longer text is a block of its own
 PARTS = 16  # tasks that share the terms of a language when sources are compared
 CELLS = 1 << 21  # values of the term by source matrix handled at once
 
@@ -78,35 +79,38 @@ def _blocks(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[_Blo
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table.set_column(table.column_names.index("text"), "text", table["text"].cast(pa.large_binary()))
-        table = table.sort_by([(key, "ascending") for key in keys]).combine_chunks()
-        codes = [table[key].combine_chunks().dictionary_encode().indices.to_numpy() for key in keys]
-        changes = np.any([np.diff(code, prepend=code[:1]) != 0 for code in codes], axis=0)
-        group = np.cumsum(changes)
-        langs = table["lang"].combine_chunks().dictionary_encode()
-        seeds = np.array([_seed(lang) for lang in langs.dictionary.to_pylist()], np.uint64)[langs.indices.to_numpy()]
-        text = table["text"].combine_chunks()
-        bounds = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
-        data = np.frombuffer(text.buffers()[2] or b"", np.uint8)
+        order = pc.sort_indices(table, [(key, "ascending") for key in keys])
+        ends = np.cumsum(pc.binary_length(table["text"]).to_numpy()[order.to_numpy()])
         first = 0
-        while first < len(text):
-            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, "right")) - 1)
-            letters = np.concatenate([LETTERS[data[bounds[first] : bounds[last]]], np.zeros(8, np.uint8)])
-            inside = letters != 0
-            edges = np.unique(bounds[first:last] - bounds[first])
-            begins, ends = inside.copy(), inside.copy()
-            begins[1:] &= ~inside[:-1]
-            begins[edges] = inside[edges]
-            ends[:-1] &= ~inside[1:]
-            ends[edges[1:] - 1] = inside[edges[1:] - 1]
-            starts = np.flatnonzero(begins)
-            document = np.searchsorted(bounds[first : last + 1] - bounds[first], starts, "right") - 1
-            yield _Block(
-                letters, starts, np.flatnonzero(ends) + 1 - starts, document, group[first:last], seeds[first:last],
-                table.select(keys).slice(first, last - first),
-            )
+        while first < len(table):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+            yield _block(table.take(order.slice(first, last - first)).combine_chunks(), keys)
             first = last
 
 
+def _block(table: pa.Table, keys: list[str]) -> _Block:
+    columns = {name: table[name].combine_chunks() for name in table.column_names}
+    changes = [np.diff(columns[key].dictionary_encode().indices.to_numpy(), prepend=0) != 0 for key in keys]
+    langs = columns["lang"].dictionary_encode()
+    seeds = np.array([_seed(lang) for lang in langs.dictionary.to_pylist()], np.uint64)[langs.indices.to_numpy()]
+    text = columns["text"]
+    bounds = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
+    data = np.frombuffer(text.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    letters = np.concatenate([LETTERS[data], np.zeros(8, np.uint8)])
+    inside = letters != 0
+    edges = np.unique(bounds[:-1])
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begins[edges] = inside[edges]
+    ends[:-1] &= ~inside[1:]
+    ends[edges[1:] - 1] = inside[edges[1:] - 1]
+    starts = np.flatnonzero(begins)
+    document = np.searchsorted(bounds, starts, "right") - 1
+    return _Block(letters, starts, np.flatnonzero(ends) + 1 - starts, document, np.cumsum(np.any(changes, axis=0)), seeds, table.select(keys))
+
+
 def _tallied(block: _Block, terms: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
     """Group columns, ``prefix``, ``documents`` and ``occurrences`` of the prefixes of the given terms."""
     order = np.lexsort(words.T[::-1])  # stable, so that equal prefixes stay in the order of documents and groups
