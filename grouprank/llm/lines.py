@@ -4,7 +4,7 @@ A line is the set of its words. Words are ordered from rare to frequent; two
 sets as similar as asked must share a word among the first few of each, at
 places that leave room for the rest. Lines are joined on those prefix words,
 filtered by length and place, and the Jaccard similarity of whole sets is
-verified. First each line meets only the few earliest lines of its prefix words,
+verified. First each line meets only the earliest line of each of its prefix words,
 which settles most copies in linear work; the others then meet all earlier lines.
 """
 
@@ -15,63 +15,72 @@ from pyspark.sql import functions as F
 
 from grouprank.llm.tables import stored
 
-OTHER_SPACES = "\t\r\x0b\x0c"
+OTHER_SPACES = "\t\r\x0b\x0c\n"
 COUNTERS = 1 << 20
-EARLIEST = 4
 LOW_BITS = (1 << 56) - 1
 
 
 def _words(text: Column) -> Column:
-    """The words of a line, with empty ones between repeated spaces."""
-    return F.split(F.translate(text, OTHER_SPACES, " " * len(OTHER_SPACES)), " ")
+    """The words of a text, with empty ones between repeated spaces."""
+    for space in OTHER_SPACES:  # much faster than translate, which looks up every character
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.split(text, " ")
 
 
 def _hashes(text: Column) -> Column:
     """Hashes of the distinct words of a line."""
-    return F.transform(F.array_remove(F.array_distinct(_words(text)), ""), lambda word: F.xxhash64(word))
+    return F.array_distinct(F.transform(F.array_remove(_words(text), ""), lambda word: F.xxhash64(word)))
 
 
-def _rarity(lines: DataFrame) -> Column:
-    """One byte for each value of a word hash's low bits: three times the log2 of how often such words occur.
+def _signature(words: Column) -> Column:
+    """64 bits, each the parity of the words that fall on it: a word that only one of two sets has flips one bit."""
+    one, bit = F.lit(1).cast("long"), lambda word: F.pmod(word, F.lit(64)).cast("int")
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", one, bit(word))))
 
-    The bytes are a constant of fixed size, so that words are ordered without
-    a join. Words that share a byte are ordered by hash; any order is right,
+
+def _slot(word: Column) -> Column:
+    return word.bitwiseAND(F.lit(COUNTERS - 1))
+
+
+def _rarity(texts: DataFrame) -> Column:
+    """A number for each value of a word hash's low bits: three times the log2 of how often such words occur.
+
+    The array is a constant of fixed size, so that words are ordered without
+    a join. Words that share a number are ordered by hash; any order is right,
     this one makes prefixes rare.
     """
-    slot = F.pmod(F.col("hash"), F.lit(COUNTERS))
-    words = lines.select(F.explode(_words(F.col("text"))).alias("word")).where("word <> ''")
-    seen = words.select(F.xxhash64("word").alias("hash")).groupBy(slot.alias("slot")).agg(F.count("*").alias("n"))
-    every = lines.sparkSession.range(COUNTERS).select(F.col("id").alias("slot"), F.lit(0).cast("long").alias("n"))
-    dense = seen.unionByName(every).groupBy("slot").agg(F.sum("n").alias("n"))
-    level = F.char(F.least(F.lit(126), F.floor(3 * F.log2(F.col("n") + 1)).cast("int") + 1))
-    pages = dense.groupBy(F.floor(F.col("slot") / 4096).alias("page")).agg(F.array_sort(F.collect_list(F.struct("slot", level.alias("c")))).alias("cs"))
-    pages = pages.select("page", F.array_join(F.col("cs.c"), "").alias("levels")).collect()
-    return F.lit(bytearray("".join(levels for _, levels in sorted(pages)).encode("ascii")))
+    words = texts.select(F.explode(_words(F.col("text"))).alias("word")).where("word <> ''")
+    seen = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).agg(F.count("*").alias("n"))
+    level = F.least(F.lit(126), F.floor(3 * F.log2(F.col("n") + 1)))
+    pages = seen.groupBy(F.expr("slot div 4096")).agg(F.collect_list("slot"), F.collect_list(level))
+    levels = ["0"] * COUNTERS
+    for _, slots, found in pages.toLocalIterator():
+        for slot, n in zip(slots, found):
+            levels[slot] = str(n)
+    return F.split(F.lit(",".join(levels)), ",").cast("array<tinyint>")
 
 
 def _ordered(words: Column, rarity: Column) -> Column:
-    """Word numbers that sort from rare to frequent: the rarity byte above 56 bits of the hash."""
-    level = lambda h: F.ascii(F.substring(rarity, F.pmod(h, F.lit(COUNTERS)).cast("int") + 1, 1).cast("string")).cast("long")
+    """Word numbers that sort from rare to frequent: the rarity above 56 bits of the hash."""
+    level = lambda h: F.coalesce(F.get(rarity, _slot(h).cast("int")).cast("long"), F.lit(0).cast("long"))
     return F.sort_array(F.transform(words, lambda h: F.shiftleft(level(h), 56).bitwiseOR(h.bitwiseAND(F.lit(LOW_BITS)))))
 
 
-def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
-    """``(line, other)`` that share a prefix word and pass the length and position filters."""
-    a, b = later.alias("a"), earlier.alias("b")
-    shorter, longer = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    shared = F.ceil((F.col("a.size") + F.col("b.size")) * F.lit(similarity / (1 + similarity)) - 1e-9)
-    reachable = F.least("a.place", "b.place") + 1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) - 1
-    near = (F.col("a.word") == F.col("b.word")) & (F.col("b.line") < F.col("a.line"))
-    near &= (shorter >= longer * F.lit(similarity) - 1e-9) & (reachable >= shared)
-    return a.join(b, near).select(F.col("a.line").alias("line"), F.col("b.line").alias("other")).distinct()
+def _near(a: str, b: str, similarity: float) -> Column:
+    """Whether sets that share a word at the given places may be similar, by lengths, what follows the word, and signatures."""
+    size_a, size_b, place_a, place_b = (F.col(f"{side}.{name}") for name in ("size", "place") for side in (a, b))
+    differing = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
+    shared = F.ceil((size_a + size_b) * F.lit(similarity / (1 + similarity)) - 1e-9)
+    reachable = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
+    return (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * F.lit(similarity) - 1e-9) & (reachable >= shared) & (differing <= size_a + size_b - 2 * shared)
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``line`` of each pair whose whole sets are similar; words are read again for the lines in pairs only."""
-    pairs = stored(pairs)
-    needed = pairs.select("line").unionByName(pairs.select(F.col("other").alias("line"))).distinct()
-    needed = needed.select("line.id", "line.number")
-    words = stored(lines.join(needed, ["id", "number"]).select(F.struct("id", "number").alias("line"), _hashes(F.col("text")).alias("words")))
+    pairs = stored(pairs.distinct())
+    needed = stored(pairs.select("line").unionByName(pairs.select(F.col("other").alias("line"))).distinct())
+    found = lines.withColumn("line", F.struct("id", "number")).join(needed, "line")
+    words = stored(found.select("line", _hashes(F.col("text")).alias("words")))
     both = pairs.join(words, "line").join(words.select(F.col("line").alias("other"), F.col("words").alias("others")), "other")
     shared = F.size(F.array_intersect("words", "others"))
     return both.where(shared >= F.lit(similarity) * (F.size("words") + F.size("others") - shared) - 1e-9).select("line").distinct()
@@ -85,27 +94,28 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without words stay. Null text has no lines, empty text has one. Rows that
     repeat an id count once for each line number, with the text that sorts first.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.split(F.col(text_col).cast("string"), "\n").alias("texts"))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = source.select("id", F.split("text", "\n").alias("texts"))
     lines = texts.select("id", F.posexplode("texts").alias("number", "text"))
-    hashed = lines.select("id", "number", _hashes(F.col("text")).alias("words"))
     size = F.size("words")
-    prefix = size - F.ceil(size * F.lit(similarity) - 1e-9) + 1
-    ranked = hashed.where(size > 0).withColumn("words", _ordered(F.col("words"), _rarity(lines)))
-    ranked = stored(ranked.select(
-        F.struct("id", "number").alias("line"), F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("check"),
-        size.alias("size"), F.slice("words", F.lit(1), prefix.cast("int")).alias("prefix"),
+    prefix = F.slice("words", F.lit(1), (size - F.ceil(size * F.lit(similarity) - 1e-9) + 1).cast("int"))
+    ranked = lines.select(F.struct("id", "number").alias("line"), _ordered(_hashes(F.col("text")), _rarity(source)).alias("words"))
+    ranked = stored(ranked.where(size > 0).select(
+        "line", F.xxhash64("words").alias("key"), _signature(F.col("words")).alias("bits"), size.alias("size"),
+        F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),  # half the bytes; false matches fail the whole comparison
     ))
-    same = ["key", "check", "size"]
-    firsts = stored(ranked.groupBy(*same).agg(F.min(F.struct("line", "prefix")).alias("first")))
-    words = firsts.select("first.line", "size", F.posexplode("first.prefix").alias("place", "word"))
-    common = words.groupBy("word").agg(F.count("*").alias("lines")).where("lines > 1").select("word")
-    words = stored(words.join(common, "word"))
-
-    order = Window.partitionBy("word").orderBy("line")
-    earliest = words.withColumn("n", F.row_number().over(order)).where(F.col("n") <= EARLIEST).drop("n")
-    settled = stored(_similar(_candidates(words, stored(earliest), similarity), lines, similarity))
-    undecided = words.join(settled, "line", "left_anti")
-    matched = settled.unionByName(_similar(_candidates(undecided, words, similarity), lines, similarity)).distinct()
+    firsts = stored(ranked.groupBy("key", "bits", "size").agg(F.min(F.struct("line", "prefix")).alias("first")))
+    words = firsts.select("first.line", "size", "bits", F.posexplode("first.prefix").alias("place", "word"))
+
+    earliest = F.first(F.struct("line", "size", "bits", "place")).over(Window.partitionBy("word").orderBy("line"))
+    met = words.withColumn("a", F.struct("line", "size", "bits", "place")).withColumn("b", earliest)
+    met = met.where((F.col("b.line") < F.col("line")) & _near("a", "b", similarity))
+    settled = stored(_similar(met.select("line", F.col("b.line").alias("other")), lines, similarity))
+
+    a, b = words.join(settled, "line", "left_anti").alias("a"), words.alias("b")
+    met = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("b.line") < F.col("a.line")) & _near("a", "b", similarity))
+    met = met.select(F.col("a.line").alias("line"), F.col("b.line").alias("other"))
+    matched = settled.unionByName(_similar(met, lines, similarity))
 
     kept = firsts.select("first.line").join(stored(matched), "line", "left_anti")
     removed = ranked.select("line").join(kept, "line", "left_anti").groupBy(F.col("line.id").alias("of"))
