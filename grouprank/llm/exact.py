@@ -7,7 +7,9 @@
 2. Records are assigned to buckets by hash bits. Buckets larger than
    ``bucket_bytes`` are split by further bits until each fits in memory.
 3. One task per bucket looks its texts up in an open-addressing table that
-   compares complete contents.
+   compares complete contents. The table's entry is the group of a text.
+4. A text with more copies than fit a bucket is dealt over several; the first
+   copy of each is compared again until one is left.
 """
 
 from __future__ import annotations
@@ -128,14 +130,43 @@ def _split_keys(records: DataFrame, n: int, bucket_bytes: int) -> DataFrame:
 
 
 def _compare(bucket: pa.Table) -> pa.Table:
-    known, entries, digests = ContentTable(), [], []
-    for key, content in zip(bucket.column("key"), bucket.column("content")):
+    """For each record of a bucket the first record of equal content and the digest of that content."""
+    known, firsts, digests, entries = ContentTable(), [], [], []
+    records = bucket.column("record").to_pylist()
+    for record, key, content in zip(records, bucket.column("key"), bucket.column("content")):
         text = content.as_py()
         entry, new = known.find_or_add(key.as_py() & (1 << 64) - 1, text)
         if new:
+            firsts.append(record)
             digests.append(hashlib.sha256(text).hexdigest())
-        entries.append(digests[entry])
-    return pa.table({"record": bucket.column("record"), "text_sha256": pa.array(entries, pa.string())})
+        entries.append(entry)
+    columns = {"entry": pa.array([firsts[e] for e in entries], pa.int64()), "text_sha256": pa.array([digests[e] for e in entries], pa.string())}
+    return pa.table({"record": bucket.column("record")} | columns)
+
+
+COMPARED = "record long, entry long, text_sha256 string"
+
+
+def _merge_parts(named: DataFrame, records: DataFrame, split: DataFrame, bucket_bytes: int) -> DataFrame:
+    """``named`` with one entry for each text, also for those whose records were dealt over several buckets.
+
+    ``split`` has the keys of such texts. The first records of the buckets are
+    compared again, at least two at a time, which leaves fewer each round.
+    """
+    together = 2
+    left = stored(records.join(split.select("key"), "key", "left_semi").select("record", "key", "bytes").join(named.where("record = entry").select("record"), "record"))
+    while not left.isEmpty():
+        fitting = F.greatest(F.lit(together), F.floor(F.lit(bucket_bytes) / F.greatest("bytes", F.lit(1))))
+        parts = left.groupBy("key").agg(F.ceil(F.count("*") / F.min(fitting)).alias("parts"))
+        dealt = stored(left.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("record", F.lit(together)), "parts")))
+        placed = dealt.select("record", "key", "part").join(records.select("record", "content"), "record")
+        again = stored(placed.groupBy("key", "part").applyInArrow(_compare, COMPARED))
+        merged = again.select(F.col("record").alias("entry"), F.col("entry").alias("first"))
+        named = stored(named.join(merged, "entry", "left").select("record", F.coalesce("first", "entry").alias("entry"), "text_sha256"))
+        firsts = again.where("record = entry").select("record")
+        left = stored(dealt.where("parts > 1").select("record", "key", "bytes").join(firsts, "record"))
+        together *= 2  # ends even if different contents share a key
+    return named
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_bytes: int = 16 << 20) -> DataFrame:
@@ -152,16 +183,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     records = spilled.where(F.col("content").isNotNull())
     total = records.agg(F.sum("bytes")).first()[0] or 0
     n = max(1, -(-2 * total // bucket_bytes))
-    placed = records.join(_split_keys(records, n, bucket_bytes), "key", "left")
+    finer = _split_keys(records, n, bucket_bytes)
+    placed = records.join(finer, "key", "left")
     bucket = F.coalesce("finer", F.pmod("key", F.lit(n)).cast("string"))
     part = F.coalesce(F.pmod("record", "parts"), F.lit(0))
     placed = placed.select("record", "key", "content", bucket.alias("bucket"), part.alias("part"))
-    named = placed.groupBy("bucket", "part").applyInArrow(_compare, "record long, text_sha256 string")
+    named = placed.groupBy("bucket", "part").applyInArrow(_compare, COMPARED)
+    split = finer.where("parts > 1")
+    if not split.isEmpty():
+        named = _merge_parts(stored(named), records, split, bucket_bytes)
     members = spilled.select("id", "record").join(named, "record")
-    members = stored(members.select("id", "text_sha256"))
-    groups = members.groupBy("text_sha256").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    members = stored(members.select("id", "entry", "text_sha256"))
+    groups = members.groupBy("entry").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = stored(groups)  # two plain tables meet below, so that a group of any size can be split over tasks
     kept = F.col("id").eqNullSafe(F.col("keep_id"))
-    return members.join(groups, "text_sha256").select(
+    return members.join(groups, "entry").select(
         F.col("id").alias(id_col), "keep_id", "group_size", kept.alias("kept"), "text_sha256"
     )

@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up tables with nulls, ties, repeats and clashing columns."""
 
+import hashlib
 import os
 import re
 import zlib
@@ -48,9 +49,17 @@ def test_exact_duplicates(docs, empty):
         for r in exact_duplicates(docs, bucket_bytes=size).collect():
             group = [i for i, text in keys.items() if text == keys[r.doc_id]]
             assert (r.keep_id, r.group_size, r.kept) == (min(group), len(group), r.doc_id == min(group))
+            assert r.text_sha256 == hashlib.sha256(keys[r.doc_id].encode()).hexdigest()
     assert exact_duplicates(empty).isEmpty()
 
 
+def test_copies_dealt_over_many_buckets_are_one_group(spark):
+    texts = [words(41, 50), words(42, 50), words(43, 3)]
+    rows = spark.range(60).select(F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % 3 + 1).cast("int")).alias("text"))
+    found = exact_duplicates(rows.repartition(20), bucket_bytes=700).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in found) == [(n, n % 3, 20) for n in range(60)]
+
+
 def test_white_space_at_the_ends_becomes_one_space():
     for text in ("", " ", " \n", "x", "x\n", " x", "\tx \n", "xy\n", "x  y"):
         assert normalise(text.encode()).decode() == re.sub(r"[ \t-\r]+", " ", text)
