@@ -16,7 +16,7 @@ from grouprank import presets as P
 from grouprank.operators import choice_ranker as ranker
 from grouprank.operators import metrics, windows
 from grouprank.operators.lambdarank import HitRateEvaluator
-from grouprank.operators.sampling import assign_folds, holdout_by_key_suffix, sample_groups
+from grouprank.operators.sampling import assign_folds, global_index, holdout_by_key_suffix, sample_groups
 from grouprank.operators.schema import validate_required
 from grouprank.plans import common
 from grouprank.plans.reports import RANKED_MODEL
@@ -96,12 +96,18 @@ def in_folds(offers: DataFrame) -> DataFrame:
     return cut_lineage(table.join(assign_folds(table), P.GROUP))
 
 
-def cross_validate(offers: DataFrame, learner: ranker.OfferRanker | None = None) -> CrossValidation:
+def fold_models(table: DataFrame, learner: ranker.OfferRanker | None = None) -> list[PipelineModel]:
     """One model per fold, learned from the other folds, all at the same time."""
-    table, learner = in_folds(offers), learner or ranker.OfferRanker()
+    learner = learner or ranker.OfferRanker()
     fit = inheritable_thread_target(table.sparkSession)(lambda fold: learner.fit(table.where(F.col("fold") != fold)))
     with ThreadPool(P.N_FOLDS) as pool:
-        models = pool.map(fit, range(P.N_FOLDS))
+        return pool.map(fit, range(P.N_FOLDS))
+
+
+def cross_validate(offers: DataFrame, learner: ranker.OfferRanker | None = None) -> CrossValidation:
+    """Fold models and the offers of each fold scored by the model that did not see them."""
+    table = in_folds(offers)
+    models = fold_models(table, learner)
     scored = [model.transform(table.where(F.col("fold") == fold)) for fold, model in enumerate(models)]
     keys = [P.ID, P.GROUP, P.LABEL, "fold", "score"]
     return CrossValidation(models, reduce(DataFrame.unionByName, [rows.select(keys) for rows in scored]))
@@ -156,6 +162,38 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, f"feature string, {folds}, average double")
 
 
+def with_shuffled_features(table: DataFrame, features: list[str], seed: int = P.SAMPLE_SEED) -> DataFrame:
+    """Each offer as it is and once per feature, with that feature's value from another offer of its fold.
+
+    ``shuffled`` names the feature, empty for the offer as it is. Each offer has
+    one donor for all features: the offers of a fold are numbered in two seeded
+    orders and joined on the number, so that every value is used exactly once.
+    """
+    order = lambda n: [F.asc("fold"), F.asc(F.xxhash64(F.lit(seed + n), P.ID)), F.asc(P.ID)]
+    places = global_index(table.select(P.ID, "fold"), order(0), "place").select(P.ID, "place")
+    donors = global_index(table.select(P.ID, "fold", *features), order(1), "place").select("place", F.struct(*features).alias("donor"))
+    rows = cut_lineage(table.join(places.join(donors, "place").drop("place"), P.ID))  # the copies below are never stored
+    rows = rows.withColumn("shuffled", F.explode(F.array(*map(F.lit, ["", *features]))))
+    return rows.withColumns({c: F.when(F.col("shuffled") == c, F.col(f"donor.{c}")).otherwise(F.col(c)) for c in features}).drop("donor")
+
+
+def find_uninformative_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out HitRate@3 that each feature is worth: the share of sessions missed once its values are shuffled.
+
+    Features without a loss, or with a negative one, can be dropped.
+    """
+    table = in_folds(common.train(spark, data_dir))
+    features = [c for c in table.columns if c not in (P.ID, P.GROUP, P.LABEL, "fold")]
+    models, rows = fold_models(table), with_shuffled_features(table, features)
+    keys = [P.ID, P.GROUP, P.LABEL, "shuffled", "score"]
+    scored = [model.transform(rows.where(F.col("fold") == fold)).select(keys) for fold, model in enumerate(models)]
+    found = cut_lineage(metrics.hit_rate_from_scores(reduce(DataFrame.unionByName, scored), by=["shuffled"]))
+    whole = found.where("shuffled = ''").select("hits")
+    each = found.where("shuffled <> ''").select(F.col("shuffled").alias("feature"), "eligible_sessions", F.col("hits").alias("shuffled_hits"))
+    loss = F.coalesce(F.try_divide(F.col("hits") - F.col("shuffled_hits"), F.col("eligible_sessions")), F.lit(0.0))
+    return each.join(F.broadcast(whole)).select("feature", "eligible_sessions", "hits", "shuffled_hits", loss.alias("loss"))
+
+
 def cross_validate_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold: the held-out HitRate@3, the mean score of test offers and the total split gain of each feature."""
     cv = cross_validate(common.train(spark, data_dir))

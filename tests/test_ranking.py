@@ -33,6 +33,23 @@ def test_folds_cover_every_session_once_and_report_adds_up(spark, data_root):
     assert report["pooled"]["hit_rate"] > reports.cheapest_first_hit_rate(spark, folder).first()["hit_rate"]
 
 
+def test_shuffled_features_keep_their_values_within_the_fold(spark):
+    rows = spark.range(40).select(F.col("id").alias("Id"), (F.col("id") % 3).alias("fold"), (F.col("id") * 10).alias("a"), F.lit(7).alias("b"))
+    found = [r.asDict() for r in ranking_jobs.with_shuffled_features(rows.repartition(4), ["a", "b"]).collect()]
+    assert len(found) == 120 and all(r["b"] == 7 for r in found)
+    assert all(r["a"] == 10 * r["Id"] for r in found if r["shuffled"] != "a")
+    moved = [r for r in found if r["shuffled"] == "a"]
+    assert sorted(r["a"] for r in moved) == [10 * n for n in range(40)]
+    assert all(r["a"] // 10 % 3 == r["fold"] for r in moved) and any(r["a"] != 10 * r["Id"] for r in moved)
+
+
+def test_losses_of_features_follow_from_the_hits(spark, data_root):
+    found = ranking_jobs.find_uninformative_features(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert len({r["feature"] for r in found}) == len(found) > 20
+    assert len({(r["eligible_sessions"], r["hits"]) for r in found}) == 1
+    assert all(r["loss"] == (r["hits"] - r["shuffled_hits"]) / r["eligible_sessions"] for r in found)
+
+
 def test_coverage_check_finds_each_problem(spark, tmp_path):
     # Made-up keys: one offer is right, the others each have one fault.
     test = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "b")], "Id long, ranker_id string")
