@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ COMPARED = [f"{name}_{how}" for name in ("price", "duration", "fees") for how in
 WEIGHED = {"log_price": 20.0, "hours": 10.0, "direct": 0.0, "compliant": 0.0, "baggage": 0.0}
 CARRIER, CARRIERS = "carrier", 30  # the most frequent carriers are told apart, all others count as one
 CARRIER_INDEX, UTILITY, CORRECTION, VALIDATION = "carrier_index", "utility", "correction", "validation"
-FEATURES = [*OWN, *COMPARED, UTILITY, CARRIER_INDEX]
+FEATURES = [*OWN, *COMPARED]
 LEARNED_COLUMNS = [UTILITY, CARRIER_INDEX, "features", CORRECTION]  # what a ranker adds beside the score
 
 
@@ -80,7 +81,7 @@ def prepared(offers: DataFrame) -> DataFrame:
 
 
 class OfferRanker(LambdaRanker):
-    """Learns to rank offers from ``ranker_features``.
+    """Learns to rank offers from ``ranker_features``, or from other numeric columns without nulls that ``inputCols`` names.
 
     A conditional logit model of what travellers weigh gives the first score,
     which boosted trees correct. The result is a ``PipelineModel`` of Spark's own
@@ -89,11 +90,13 @@ class OfferRanker(LambdaRanker):
     to stop.
     """
 
+    inputCols = Param(Params._dummy(), "inputCols", "features that the trees read beside the choice model's score and the carrier", TypeConverters.toListString)
+
     @keyword_only
-    def __init__(self, *, rounds=8, patience=3, trees=10, rate=0.1, depth=5, smallestLeaf=20, seed=42):
+    def __init__(self, *, rounds=8, patience=3, trees=10, rate=0.1, depth=5, smallestLeaf=20, seed=42, inputCols=FEATURES):
         kwargs = self._input_kwargs
         super().__init__(baseCol=UTILITY, validationCol=VALIDATION, predictionCol=CORRECTION, bins=CARRIERS + 2)
-        self._setDefault(rounds=8, patience=3, trees=10, rate=0.1, depth=5, smallestLeaf=20)
+        self._setDefault(rounds=8, patience=3, trees=10, rate=0.1, depth=5, smallestLeaf=20, inputCols=FEATURES)
         self._set(**kwargs)
 
     def fit_with_history(self, dataset: DataFrame) -> tuple[PipelineModel, list[float]]:
@@ -105,7 +108,7 @@ class OfferRanker(LambdaRanker):
         stages = [
             SQLTransformer(statement=f"SELECT *, {terms} AS {UTILITY} FROM __THIS__"),
             indexer,
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
+            VectorAssembler(inputCols=[*self.getOrDefault(self.inputCols), UTILITY, CARRIER_INDEX], outputCol="features"),
         ]
         table = PipelineModel(stages).transform(dataset).withColumn(VALIDATION, F.pmod(F.xxhash64(P.GROUP), F.lit(8)) == 0)
         trees, history = super().fit_with_history(table)
@@ -115,4 +118,5 @@ class OfferRanker(LambdaRanker):
 
 def feature_gains(model: PipelineModel) -> dict[str, float]:
     """Total loss reduction of all splits on each feature."""
-    return dict(zip(FEATURES, split_gains(model.stages[-2])))
+    assembler, trees, _ = model.stages[-3:]
+    return dict(zip(assembler.getInputCols(), split_gains(trees)))

@@ -18,10 +18,13 @@ from grouprank.operators import metrics, windows
 from grouprank.operators.lambdarank import HitRateEvaluator
 from grouprank.operators.sampling import assign_folds, global_index, holdout_by_key_suffix, sample_groups
 from grouprank.operators.schema import validate_required
+from grouprank.operators.temporal import holiday_date_set
 from grouprank.plans import common
+from grouprank.plans.offer_matrix import OfferMatrix
 from grouprank.plans.reports import RANKED_MODEL
 from grouprank.session import cut_lineage, output_dir, run_dir
 from grouprank.sources import (
+    holiday_dates,
     model_scores,
     read_ranking_csv,
     read_ranking_parquet,
@@ -90,9 +93,8 @@ class CrossValidation:
     scored: DataFrame
 
 
-def in_folds(offers: DataFrame) -> DataFrame:
+def in_folds(table: DataFrame) -> DataFrame:
     """Ranker features with ``fold``; a session is in one fold."""
-    table = ranker.prepared(offers)
     return cut_lineage(table.join(assign_folds(table), P.GROUP))
 
 
@@ -104,9 +106,9 @@ def fold_models(table: DataFrame, learner: ranker.OfferRanker | None = None) ->
         return pool.map(fit, range(P.N_FOLDS))
 
 
-def cross_validate(offers: DataFrame, learner: ranker.OfferRanker | None = None) -> CrossValidation:
-    """Fold models and the offers of each fold scored by the model that did not see them."""
-    table = in_folds(offers)
+def cross_validate(table: DataFrame, learner: ranker.OfferRanker | None = None) -> CrossValidation:
+    """Fold models learned from ranker features, and the offers of each fold scored by the model that did not see them."""
+    table = in_folds(table)
     models = fold_models(table, learner)
     scored = [model.transform(table.where(F.col("fold") == fold)) for fold, model in enumerate(models)]
     keys = [P.ID, P.GROUP, P.LABEL, "fold", "score"]
@@ -128,9 +130,8 @@ def fold_report(scored: DataFrame) -> DataFrame:
     return each.unionByName(mean).unionByName(pooled)
 
 
-def ensemble_scores(models: list[PipelineModel], offers: DataFrame) -> DataFrame:
-    """``Id, ranker_id, score``: the mean of the fold models' scores."""
-    table = ranker.prepared(offers)
+def ensemble_scores(models: list[PipelineModel], table: DataFrame) -> DataFrame:
+    """``Id, ranker_id, score``: the mean of the fold models' scores of offers with their features."""
     names = [f"score_{fold}" for fold in range(len(models))]
     for name, model in zip(names, models):
         table = model.transform(table).withColumnRenamed("score", name).drop(*ranker.LEARNED_COLUMNS)
@@ -139,25 +140,25 @@ def ensemble_scores(models: list[PipelineModel], offers: DataFrame) -> DataFrame
 
 def oof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train offer scored by the fold model that did not see its session."""
-    return cross_validate(common.train(spark, data_dir)).scored.select(P.ID, P.GROUP, "fold", "score")
+    return cross_validate(ranker.prepared(common.train(spark, data_dir))).scored.select(P.ID, P.GROUP, "fold", "score")
 
 
 def cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """HitRate@3 of each held-out fold, their mean and the pooled value."""
-    return fold_report(cross_validate(common.train(spark, data_dir)).scored)
+    return fold_report(cross_validate(ranker.prepared(common.train(spark, data_dir))).scored)
 
 
 def fold_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test offers scored by the mean of the fold models and ranked within their session."""
-    models = cross_validate(common.train(spark, data_dir)).models
-    scores = ensemble_scores(models, common.test(spark, data_dir))
+    models = cross_validate(ranker.prepared(common.train(spark, data_dir))).models
+    scores = ensemble_scores(models, ranker.prepared(common.test(spark, data_dir)))
     return scores.withColumn("rank", windows.rank_by_score_expr("score"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total loss reduction of all splits on each feature, per fold model and on average."""
-    gains = [ranker.feature_gains(model) for model in cross_validate(common.train(spark, data_dir)).models]
-    rows = [(name, *(each[name] for each in gains), sum(each[name] for each in gains) / len(gains)) for name in ranker.FEATURES]
+    gains = [ranker.feature_gains(model) for model in cross_validate(ranker.prepared(common.train(spark, data_dir))).models]
+    rows = [(name, *(each[name] for each in gains), sum(each[name] for each in gains) / len(gains)) for name in gains[0]]
     folds = ", ".join(f"fold_{fold + 1} double" for fold in range(len(gains)))
     return spark.createDataFrame(rows, f"feature string, {folds}, average double")
 
@@ -182,7 +183,7 @@ def find_uninformative_features(spark: SparkSession, data_dir: str) -> DataFrame
 
     Features without a loss, or with a negative one, can be dropped.
     """
-    table = in_folds(common.train(spark, data_dir))
+    table = in_folds(ranker.prepared(common.train(spark, data_dir)))
     features = [c for c in table.columns if c not in (P.ID, P.GROUP, P.LABEL, "fold")]
     models, rows = fold_models(table), with_shuffled_features(table, features)
     keys = [P.ID, P.GROUP, P.LABEL, "shuffled", "score"]
@@ -196,7 +197,7 @@ def find_uninformative_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cross_validate_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold: the held-out HitRate@3, the mean score of test offers and the total split gain of each feature."""
-    cv = cross_validate(common.train(spark, data_dir))
+    cv = cross_validate(ranker.prepared(common.train(spark, data_dir)))
     test = ranker.prepared(common.test(spark, data_dir))
     rows = [(fold, model.transform(test).agg(F.avg("score")).first()[0], ranker.feature_gains(model)) for fold, model in enumerate(cv.models)]
     details = spark.createDataFrame(rows, "fold int, mean_test_score double, importance map<string,double>")
@@ -208,7 +209,7 @@ def tune_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ranker of the best setting learns from all train sessions.
     """
-    table, learner, evaluator = in_folds(common.train(spark, data_dir)), ranker.OfferRanker(), HitRateEvaluator()
+    table, learner, evaluator = in_folds(ranker.prepared(common.train(spark, data_dir))), ranker.OfferRanker(), HitRateEvaluator()
     settings = [{learner.rounds: rounds, learner.depth: depth} for rounds, depth in ((1, 4), (4, 3), (4, 6))]
     search = CrossValidator(
         estimator=learner, estimatorParamMaps=settings, evaluator=evaluator, numFolds=P.N_FOLDS, foldCol="fold", parallelism=len(settings),
@@ -230,25 +231,33 @@ def tune_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_with_saved_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test offers scored and ranked by a ranker that was saved with all it learned, and loaded again."""
+    """Test offers scored and ranked by a ranker that was saved with its feature preparation, and loaded again."""
     path = run_dir(spark, "saved-ranker")
-    ranker.OfferRanker().fit(ranker.prepared(common.train(spark, data_dir))).write().save(path)
-    scored = PipelineModel.load(path).transform(ranker.ranker_features(common.test(spark, data_dir)))
+    matrix, table = offer_matrix(spark, data_dir).fit_transform(common.train(spark, data_dir))
+    PipelineModel([matrix, *ranker.OfferRanker(inputCols=matrix.features).fit(table).stages]).write().save(path)
+    scored = PipelineModel.load(path).transform(common.test(spark, data_dir))
     return scored.select(P.ID, P.GROUP, "score", windows.rank_by_score_expr("score").alias("rank"))
 
 
+def offer_matrix(spark: SparkSession, data_dir: str) -> OfferMatrix:
+    """The feature preparation with the public holidays of the data folder."""
+    return OfferMatrix(holidays=[day.isoformat() for day in holiday_date_set(holiday_dates(spark, data_dir))])
+
+
 def rank_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every test offer with a ranker learned from half of the train sessions.
 
+    All features come from the matrix that was learned on the sampled sessions.
     Five fold models score the offers; the ranking is written as Parquet and
     CSV, and the fold report beside them. Returns the Parquet rows.
     """
     for name in (common.TRAIN, common.TEST):
         validate_required(common.read_table(spark, data_dir, name))
     template = common.read_table(spark, data_dir, common.TEMPLATE).select(P.ID, P.GROUP)
-    cv = cross_validate(sample_groups(common.train(spark, data_dir)))
+    matrix, table = offer_matrix(spark, data_dir).fit_transform(sample_groups(common.train(spark, data_dir)))
+    cv = cross_validate(table, ranker.OfferRanker(inputCols=matrix.features))
     fold_report(cv.scored).write.mode("overwrite").parquet(output_dir(spark, "rank-offers-report"))
-    scores = template.join(ensemble_scores(cv.models, common.test(spark, data_dir)).select(P.ID, "score"), P.ID, "left")
+    scores = template.join(ensemble_scores(cv.models, cut_lineage(matrix.transform(common.test(spark, data_dir)))).select(P.ID, "score"), P.ID, "left")
     ranks = scores.select(P.ID, P.GROUP, windows.rank_by_score_expr("score").alias(P.LABEL))
     path = output_dir(spark, "rank-offers-parquet")
     _write_parquet(ranks, path)

@@ -5,7 +5,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from grouprank.operators import metrics, windows
+from grouprank.operators import choice_ranker, metrics, windows
 from grouprank.plans import common, ranking_jobs, reports
 from grouprank.streaming import rank_stream, session_audit
 
@@ -23,7 +23,7 @@ def test_learned_ranking_beats_cheapest_first_on_held_out_sessions(spark, data_r
 def test_folds_cover_every_session_once_and_report_adds_up(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     offers = common.train(spark, folder)
-    cv = ranking_jobs.cross_validate(offers)
+    cv = ranking_jobs.cross_validate(choice_ranker.prepared(offers))
     scored = cv.scored.cache()
     assert scored.count() == offers.count() == scored.select("Id").distinct().count()
     assert scored.groupBy("ranker_id").agg(F.count_distinct("fold").alias("n")).where("n > 1").isEmpty()
