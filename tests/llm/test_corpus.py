@@ -203,6 +203,28 @@ def test_names_of_the_page_do_not_hide_its_article(spark):
     assert articles(spark, pages) == ["one", "two"]
 
 
+def test_article_is_the_part_with_most_of_the_text_of_a_host(spark):
+    page = (
+        "<body><div class=top><a>link {0}</a></div><div id=post-{0}><h1>Title {0}</h1><p>a long story {0}</p><ul><li>and its end {0}</li></ul></div>"
+        "<div class=reactions><p>so {0}</p></div></body>"
+    )
+    other = "<body><section><p>another layout</p></section></body>"
+    title_apart = "<body><div class=head-line><h1>Title {0}</h1></div><div class=text><p>a long story {0}</p></div></body>"
+    expected = [f"Title {n} a long story {n} and its end {n}" for n in range(5)]
+    assert articles(spark, [page.format(n) for n in range(5)] + [other]) == [*expected, "another layout"]
+    assert articles(spark, [title_apart.format(n) for n in range(5)]) == [f"Title {n} a long story {n}" for n in range(5)]
+
+
+def test_articles_within_forms_and_compound_names(spark):
+    pages = [
+        "<body><form id=page><div class=main-menu>no</div><div><p>all in a form</p></div></form></body>",
+        "<body><form><nav>no</nav><article><p>marked</p></article></form></body>",
+        "<body><div><p>text</p></div><div class=user-comment>no</div><div class=entry-footer>no</div><form><p>no</p></form></body>",
+        "<body><nav>no</nav><article></article><form><label>no</label></form></body>",
+    ]
+    assert articles(spark, pages) == ["all in a form", "marked", "text", ""]
+
+
 def test_every_language_is_learned(spark):
     # Made-up languages of one repeated letter each.
     rows = [(n, chr(97 + n % 20) * 3, f"l{n % 20:02}") for n in range(100)]
