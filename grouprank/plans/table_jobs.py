@@ -9,6 +9,7 @@ from grouprank import presets as P
 from grouprank.operators import impute, sampling, schema
 from grouprank.plans import common
 from grouprank.plans import sql_parts as S
+from grouprank.sources import distinct_offers
 
 O = common.DEDUP_TRAIN_SQL
 
@@ -183,8 +184,8 @@ WITH {O} SELECT Id, coalesce(frequentFlyer, '') AS frequentFlyer, {_bool_text('s
 
 def sample_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer of a seeded half of the train sessions, exactly floor(G / 2) sessions."""
-    offers = common.train(spark, data_dir)
-    return sampling.sample_groups(offers, P.SAMPLE_FRACTION, P.SAMPLE_SEED)
+    # Copies share their session: sampling first halves the rows that de-duplication shuffles.
+    return distinct_offers(sampling.sample_groups(common.train_raw(spark, data_dir), P.SAMPLE_FRACTION, P.SAMPLE_SEED))
 
 
 def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
