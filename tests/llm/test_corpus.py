@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grouprank.llm.articles import extract_articles
 from grouprank.llm.exact import exact_duplicates, normalise
 from grouprank.llm.language import has_letter, identify_languages
-from grouprank.llm.lines import duplicate_lines
+from grouprank.llm.lines import _in_turn, duplicate_lines
 from grouprank.llm.mixing import mix_sources
 from grouprank.llm.neighbours import nearest_neighbours
 from grouprank.llm.packing import pack_documents
@@ -245,3 +245,9 @@ def test_classifiers_learn_held_out_documents(spark, data_root, docs, empty):
     assert {(r.lang_pred, r.score) for r in untaught.collect()} == {("und", 0.0)}
     labels = spark.createDataFrame([(0, None)], "doc_id long, quality int")
     assert {r.score for r in quality_scores(docs, labels).collect()} == {0.5} and quality_scores(empty, labels).isEmpty()
+
+
+def test_shares_of_pairs_are_stored_in_turn(spark):
+    found = _in_turn([spark.range(3), spark.range(3, 5)], lambda share: share.where("id <> 1"))
+    assert sorted(row.id for row in found.collect()) == [0, 2, 3, 4]
+    assert found.inputFiles()
