@@ -15,6 +15,7 @@ from grouprank.operators.choice_ranker import OfferRanker, prepared
 from grouprank.operators.choice_weights import fit_choice_weights
 from grouprank.operators.lambdarank import LEAST_CURVATURE, HitRateEvaluator, LambdaRanker, boosted, pair_gradients, split_gains
 from grouprank.plans import common
+from grouprank.session import stored_by
 
 SCHEMA = "Id long, ranker_id string, selected int"
 
@@ -131,3 +132,10 @@ def test_saved_ranker_scores_whole_sessions_alike(spark, data_root, tmp_path):
         for row in loaded.transform(prepared(new.where(half))).select("Id", "score").collect():
             assert row.score == scores.pop(row.Id)
     assert not scores
+
+
+def test_a_round_shuffles_no_rows_of_a_stored_table(spark):
+    table = stored_by(sessions(spark, 20, 12, ["a"], ["b"]).withColumn("score", F.lit(0.0)), "ranker_id")
+    steps = pair_gradients(table, "ranker_id", "Id", "selected", "score")
+    assert steps.count() == 20 * 12
+    assert "Exchange" not in steps._jdf.queryExecution().executedPlan().toString()
