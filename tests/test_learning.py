@@ -11,9 +11,10 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
+from grouprank.operators.blocks import group_blocks
 from grouprank.operators.choice_ranker import OfferRanker, prepared
 from grouprank.operators.choice_weights import fit_choice_weights
-from grouprank.operators.lambdarank import LEAST_CURVATURE, HitRateEvaluator, LambdaRanker, boosted, pair_gradients, split_gains
+from grouprank.operators.lambdarank import LEAST_CURVATURE, HitRateEvaluator, LambdaRanker, boosted, group_steps, pair_gradients, split_gains
 from grouprank.plans import common
 from grouprank.session import stored_by
 
@@ -139,3 +140,30 @@ def test_a_round_shuffles_no_rows_of_a_stored_table(spark):
     steps = pair_gradients(table, "ranker_id", "Id", "selected", "score")
     assert steps.count() == 20 * 12
     assert "Exchange" not in steps._jdf.queryExecution().executedPlan().toString()
+
+
+def test_steps_of_whole_groups_match_their_pairs(spark):
+    rng = np.random.default_rng(4)
+    chosen = [[1, 4], [0], [], [0]]
+    sizes = [6, 4, 3, 1]
+    starts = np.cumsum([0, *sizes[:-1]])
+    rows = [(int(starts[g]) + n, f"g{g}", int(n in chosen[g]), float(rng.integers(3))) for g in range(4) for n in range(sizes[g])]
+    pairs = pair_gradients(spark.createDataFrame(rows, f"{SCHEMA}, score double"), "ranker_id", "Id", "selected", "score")
+    sums = {row.Id: (row.w, row.p) for row in pairs.groupBy("Id").agg(F.sum("weight").alias("w"), F.expr("sum(weight * target)").alias("p")).collect()}
+    place, weight, pull = group_steps(starts, np.array([row[2] == 1 for row in rows]), np.array([row[3] for row in rows]))
+    for n in range(len(rows)):
+        assert (weight[n], pull[n]) == pytest.approx(sums.get(n, (0.0, 0.0)))
+    assert sorted(place[:6]) == list(range(6)) and place[13] == 0
+
+
+def test_learning_reads_a_stored_table_once_and_shuffles_no_rows(spark):
+    kinds = ["a", "b", "c"]
+    table = stored_by(sessions(spark, 40, 12, kinds, ["b"]), "ranker_id")
+    blocks = group_blocks(table.select("ranker_id", "Id", "selected"), ["ranker_id"], "Id")
+    assert "ShuffledRowRDD" not in blocks.toDebugString().decode()
+    found = blocks.collect()
+    assert sum(len(block["starts"]) for block in found) == 40 and sum(len(block["selected"]) for block in found) == 480
+    assert all(np.add.reduceat(block["selected"], block["starts"]).tolist() == [1] * len(block["starts"]) for block in found)
+    learner = LambdaRanker(rounds=3, trees=2, depth=2, smallestLeaf=1)
+    models = [learner.fit(with_nominal_kind(table, kinds)) for _ in range(2)]
+    assert models[0].toDebugString.split("\n")[1:] == models[1].toDebugString.split("\n")[1:]
