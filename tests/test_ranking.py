@@ -3,10 +3,12 @@
 import os
 import shutil
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from grouprank.operators import choice_ranker, metrics, windows
 from grouprank.plans import common, ranking_jobs, reports
+from grouprank.session import stored_by
 from grouprank.streaming import rank_stream, session_audit
 
 
@@ -50,6 +52,19 @@ def test_losses_of_features_follow_from_the_hits(spark, data_root):
     assert all(r["loss"] == (r["hits"] - r["shuffled_hits"]) / r["eligible_sessions"] for r in found)
 
 
+def test_shuffled_copies_of_offers_stay_in_their_tasks(spark):
+    rows = spark.range(48).select(
+        F.col("id").alias("Id"), (F.col("id") / 12).cast("int").cast("string").alias("ranker_id"), (F.col("id") % 12 == 0).cast("int").alias("selected"),
+        F.lit(0).alias("fold"), F.col("id").cast("double").alias("score"),
+    )
+    copies = ranking_jobs.with_shuffled_features(rows, ["score"], finished=lambda offers: stored_by(offers.repartition("ranker_id"), "ranker_id"))
+    found = ranking_jobs.shuffled_hits(PipelineModel([]), copies)
+    exchanged = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert len(exchanged) == 1 and "hashpartitioning(shuffled" in exchanged[0]  # the sums, not the offers
+    counts = {r["shuffled"]: r for r in found.collect()}
+    assert counts[""]["eligible_sessions"] == counts["score"]["eligible_sessions"] == 4 and counts[""]["hits"] == 0
+
+
 def test_coverage_check_finds_each_problem(spark, tmp_path):
     # Made-up keys: one offer is right, the others each have one fault.
     test = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "b")], "Id long, ranker_id string")
