@@ -86,3 +86,8 @@ def test_streams_read_a_table_stored_as_a_folder(spark, data_root, tmp_path):
     assert ranked.count() == common.test(spark, source).count()
     audit = session_audit.stream_session_audit(spark, str(tmp_path))
     assert audit.exceptAll(reports.group_size_audit(spark, source).select(audit.columns)).isEmpty()
+
+
+def test_folds_of_large_tables_are_learned_one_after_another(spark):
+    assert ranking_jobs.fits_at_once(spark.range(12_000_000)) == 1
+    assert ranking_jobs.fits_at_once(spark.range(1_000_000)) == 5
