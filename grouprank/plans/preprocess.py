@@ -152,14 +152,17 @@ class OfferPreprocessor:
         self.fit_transform(train)
         return self
 
-    def fit_transform(self, train: DataFrame, materialise: bool = True) -> DataFrame:
+    def fit_transform(self, train: DataFrame, materialise: bool = True, delivered: DataFrame | None = None) -> DataFrame:
         """Learn the choices on ``train`` and return its feature table.
 
         The wide feature table is materialised once (a reliable checkpoint),
         so the fitting aggregate and the final projection do not recompute it.
+        ``delivered`` is ``train`` with its copies of offers: they do not change
+        which columns are binary, and reading them needs no shuffle.
         """
         base = self._base(train)
-        found = {r["column"] for r in impute.detect_binary_columns(base).where("is_binary").collect()}
+        values = base if delivered is None else self._base(delivered)
+        found = {r["column"] for r in impute.detect_binary_columns(values).where("is_binary").collect()}
         self.binary = [c for c in base.columns if c in found and c not in (P.ID,)]
         feats = self._features(base)
         if materialise:
@@ -190,9 +193,9 @@ def preprocess_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     for offers in (train, test):
         schema.validate_required(offers)
     prep = OfferPreprocessor(holidays=temporal.holiday_date_set(holiday_dates(spark, data_dir)))
-    features = prep.fit_transform(train).withColumn("side", F.lit("train"))
-    features = features.unionByName(prep.transform(test).withColumn("side", F.lit("test")), allowMissingColumns=True)
-    return schema.narrow_types(cut_lineage(features))
+    features = prep.fit_transform(train, delivered=common.train_raw(spark, data_dir)).withColumn("side", F.lit("train"))
+    features = features.unionByName(prep.transform(test, materialise=True).withColumn("side", F.lit("test")), allowMissingColumns=True)
+    return schema.narrow_types(features)
 
 
 def impute_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,8 +262,8 @@ def prepare_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     for offers in (train, test):
         schema.validate_required(offers)
     prep = OfferPreprocessor(holidays=holidays)
-    train_f = cut_lineage(prep.fit_transform(train))
-    test_f = cut_lineage(prep.transform(test, materialise=True))
+    train_f = prep.fit_transform(train, delivered=common.train_raw(spark, data_dir))
+    test_f = prep.transform(test, materialise=True)
     builder = MatrixBuilder().fit(train_f)
     x_train = builder.transform(train_f).withColumn("side", F.lit("train"))
     x_test = builder.transform(test_f).withColumn("side", F.lit("test"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grouprank.functions import duration_minutes, normalize_utc_offset, offset_minutes, local_wall_clock
 from grouprank.operators import encode, impute, metrics, sampling, schema, selection, windows
 from grouprank.operators import features as FT
+from grouprank.sources import offers_by_session
 
 
 def one_col(spark, values, dtype="string"):
@@ -196,3 +197,18 @@ def test_encoders_learn_from_train_rows(spark):
     assert {r["value"]: (r["code"], r["origin"]) for r in codes.collect()} == {"TK": (0, "train"), "SU": (1, "train"), "PC": (2, "test")}
     counted = encode.category_count(test, encode.value_counts(train, "carrier"), "carrier", out="n").orderBy("Id")
     assert [r["n"] for r in counted.collect()] == [1, 2, 1]
+
+
+def test_offers_by_session_drops_copies_without_aggregating_text(spark, capsys):
+    rows = [(1, "a", "x"), (1, "a", "x"), (2, "a", None), (3, "b", "y"), (3, "b", "y"), (3, "b", "y")]
+    offers = offers_by_session(spark.createDataFrame(rows, "Id long, ranker_id string, carrier string"))
+    assert sorted(map(tuple, offers.collect())) == [(1, "a", "x"), (2, "a", None), (3, "b", "y")]
+    offers.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_copies_of_offers_do_not_change_what_is_binary(spark):
+    rows = [(1, "a", 1), (1, "a", 1), (2, "a", 0), (3, "b", None)]
+    delivered = spark.createDataFrame(rows, "Id long, ranker_id string, flag int")
+    found = [{r["column"] for r in impute.detect_binary_columns(df).where("is_binary").collect()} for df in (delivered, offers_by_session(delivered))]
+    assert found == [{"flag"}, {"flag"}]
