@@ -201,7 +201,7 @@ def preprocess_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null policy on the train feature table: infinities to NULL, fills and missing flags."""
     holidays = temporal.holiday_date_set(holiday_dates(spark, data_dir))
-    feats = trip_features(offer_features(common.train_sessions(spark, data_dir)), holidays=holidays)
+    feats = cut_lineage(trip_features(offer_features(common.train_sessions(spark, data_dir)), holidays=holidays))
     return impute.NullPolicy.fit(feats).transform(feats)
 
 
