@@ -167,3 +167,8 @@ def test_learning_reads_a_stored_table_once_and_shuffles_no_rows(spark):
     learner = LambdaRanker(rounds=3, trees=2, depth=2, smallestLeaf=1)
     models = [learner.fit(with_nominal_kind(table, kinds)) for _ in range(2)]
     assert models[0].toDebugString.split("\n")[1:] == models[1].toDebugString.split("\n")[1:]
+
+
+def test_groups_without_a_pair_teach_nothing():
+    place, weight, pull = group_steps(np.array([0, 1]), np.array([True, True]), np.array([0.5, 0.2]))
+    assert place.tolist() == [0, 0] and weight.tolist() == pull.tolist() == [0.0, 0.0]
