@@ -172,3 +172,11 @@ def test_learning_reads_a_stored_table_once_and_shuffles_no_rows(spark):
 def test_groups_without_a_pair_teach_nothing():
     place, weight, pull = group_steps(np.array([0, 1]), np.array([True, True]), np.array([0.5, 0.2]))
     assert place.tolist() == [0, 0] and weight.tolist() == pull.tolist() == [0.0, 0.0]
+
+
+def test_a_pass_over_blocks_starts_one_task_a_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = sessions(spark, 40, 5, ["other"], ["good"]).select("ranker_id", "Id", "selected").repartition(2 * cores, "ranker_id")
+    blocks = group_blocks(rows, ["ranker_id"], "Id")
+    assert blocks.getNumPartitions() == cores
+    assert sum(blocks.map(lambda block: block["selected"].sum()).collect()) == 40
