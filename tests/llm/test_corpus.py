@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from grouprank.llm import lines
 from grouprank.llm.articles import extract_articles
 from grouprank.llm.exact import exact_duplicates, normalise
 from grouprank.llm.language import has_letter, identify_languages
@@ -251,3 +252,18 @@ def test_shares_of_pairs_are_stored_in_turn(spark):
     found = _in_turn([spark.range(3), spark.range(3, 5)], lambda share: share.where("id <> 1"))
     assert sorted(row.id for row in found.collect()) == [0, 2, 3, 4]
     assert found.inputFiles()
+
+
+def test_lines_are_split_once_and_whole_sets_compared_in_shares(spark, monkeypatch):
+    plans, stored = [], lines.stored
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString().splitlines())
+        return stored(df)
+
+    monkeypatch.setattr(lines, "stored", noted)
+    texts = ["red green blue grey pink", " \t\n\x0b", "red green blue grey pink\nonce", "blue red green grey pink teal"]
+    found = duplicate_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.removed_lines for r in found.collect()} == {0: [], 1: [], 2: [0], 3: [0]}
+    assert not [line for plan in plans for line in plan if "Filter" in line and "xxhash64" in line]
+    assert sum(any("array_intersect" in line for line in plan) for plan in plans) == 2 * lines.SHARES
